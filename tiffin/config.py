@@ -47,3 +47,29 @@ COURIER_TIP_SHARE = "0.95"
 # Longest allowed key and name texts in the detail layer.
 MAX_KEY_LEN = 24
 MAX_NAME_LEN = 255
+
+# Cursors the warehouse reads, as (workflow_key, JSON field, default): the
+# loaders' keyset, time and offset cursors, the detail tables' update-time
+# cursors and the marts' period cursors.
+CURSOR_REQUESTS = (
+    ("ordersystem_users_load", "last_update_ts", "2022-01-01 00:00:00"),
+    ("ordersystem_restaurants_load", "last_update_ts", "2022-01-01 00:00:00"),
+    ("ordersystem_orders_load", "last_update_ts", "2022-01-01 00:00:00"),
+    ("deliverysystem_couriers_load", "last_offset", "0"),
+    ("deliverysystem_deliveries_load", "last_delivery_ts", "2022-01-01 00:00:00"),
+    ("bonussystem_events_load", "last_id", "-1"),
+    ("bonussystem_ranks_load", "last_id", "-1"),
+    ("bonussystem_users_load", "last_id", "-1"),
+    ("dm_users", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_couriers", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_addresses", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_timestamps", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_restaurants", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_products", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_orders", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_deliveries", "last_update_ts", "2022-01-01 00:00:00"),
+    ("fct_order_deliveries", "last_update_ts", "2022-01-01 00:00:00"),
+    ("fct_product_sales", "last_update_ts", "2022-01-01 00:00:00"),
+    ("dm_settlement_report", "last_ts", "2022-01-01"),
+    ("dm_courier_ledger", "last_ts", "2022-01-01"),
+)

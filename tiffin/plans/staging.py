@@ -77,3 +77,26 @@ def stage_bonus_ranks(ranks: DataFrame, cursor: int = -1) -> DataFrame:
 def rank_rejects(ranks: DataFrame) -> DataFrame:
     bad = ranks.where((F.col("bonus_percent") < 0) | (F.col("min_payment_threshold") < 0))
     return bad.select("id", F.array(F.lit("negative_amount")).alias("reasons"))
+
+
+def order_lines(staged_orders: DataFrame) -> DataFrame:
+    """Staged orders flattened to one row per element of order_items.
+
+    Quantity and price accept numbers or numeric text and are NULL otherwise;
+    a missing or empty array gives no rows; repeated products stay separate.
+    """
+    doc = J.parse("object_value")
+    items = F.transform(
+        J.get_array(doc, "$.order_items"),
+        lambda x, i: F.struct(
+            (i + 1).alias("line_no"),
+            J.get_id(x, "$.id").alias("product_id"),
+            J.get(x, "$.name").alias("product_name"),
+            J.get(x, "$.quantity", "int").alias("quantity"),
+            J.get(x, "$.price", "decimal(19,5)").alias("price"),
+        ),
+    )
+    rows = staged_orders.select(
+        F.col("object_id").alias("order_key"), items.alias("items"), J.get(doc, "$.final_status").alias("final_status")
+    )
+    return rows.select("order_key", F.inline("items"), "final_status")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import config
-from tiffin.plans import marts
-from tiffin.plans import staging
+from tiffin.operators import cursors
+from tiffin.plans import history, increments, marts, quality, staging
 from tiffin.plans.model import DetailModel
 from tiffin.sources.landing import Landing
 
@@ -162,3 +162,148 @@ def courier_tier_distribution(spark: SparkSession, landing_dir: str, since=confi
     m = _model(spark, landing_dir, since)
     ledger = marts.courier_ledger(m.fact_order_deliveries, m.dim_deliveries, m.dim_couriers, with_tier=True)
     return marts.courier_tier_distribution(ledger)
+
+
+# ---------------------------------------------------- documents and history
+def normalize_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order documents rewritten from extended JSON to plain JSON."""
+    return history.normalize_documents(_landing(spark, landing_dir)[config.ORDERS])
+
+
+def document_fingerprints(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows, distinct contents and content changes per document."""
+    landing = _landing(spark, landing_dir)
+    return history.document_fingerprints({t: landing[t] for t in config.DOCUMENT_TABLES})
+
+
+def surrogate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stable 63-bit ids for every document key."""
+    landing = _landing(spark, landing_dir)
+    return history.surrogate_keys({t: landing[t] for t in config.DOCUMENT_TABLES})
+
+
+def order_status_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Status changes of every order over its landed versions."""
+    return history.order_status_history(_landing(spark, landing_dir)[config.ORDERS])
+
+
+def menu_price_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Price changes of every menu product."""
+    return history.menu_price_history(_landing(spark, landing_dir)[config.RESTAURANTS])
+
+
+def explode_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Staged orders flattened to one row per order line."""
+    return staging.order_lines(staging.stage_documents(_landing(spark, landing_dir)[config.ORDERS]))
+
+
+def point_in_time_lookup(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Closed-order lines matched to the product version valid at the order time."""
+    return quality.point_in_time_lookup(_model(spark, landing_dir, since))
+
+
+# ------------------------------------------------------------------ quality
+def check_rows(spark: SparkSession, landing_dir: str, strict: bool = False) -> DataFrame:
+    """Rejected landed rows with all their reasons."""
+    return quality.check_rows(_landing(spark, landing_dir), strict)
+
+
+def check_unique(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Keys that occur more than once where one row per key is required."""
+    return quality.check_unique(_model(spark, landing_dir, since))
+
+
+def check_references(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """References that point to nothing."""
+    return quality.check_references(_landing(spark, landing_dir))
+
+
+def pending_rows(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Candidates that cannot load yet, with every lookup they fail."""
+    return _model(spark, landing_dir, since).pending
+
+
+def row_accounting(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Outcome of every landed row, counted per table."""
+    landing = _landing(spark, landing_dir)
+    return quality.row_accounting(landing, DetailModel(landing, since=since))
+
+
+def scd2_interval_check(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Whether each versioned key's intervals tile time."""
+    return quality.scd2_interval_check(_model(spark, landing_dir, since))
+
+
+def order_total_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Deliveries whose sum differs from their order's line total."""
+    return quality.order_total_reconciliation(_landing(spark, landing_dir))
+
+
+def bonus_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Bonus lines that disagree with the orders they refer to."""
+    return quality.bonus_reconciliation(_landing(spark, landing_dir))
+
+
+def order_line_price_mismatch(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Closed-order lines priced differently from the menu."""
+    return quality.order_line_price_mismatch(_model(spark, landing_dir, since))
+
+
+# ------------------------------------------------------------- increments
+def incremental_slice(spark: SparkSession, landing_dir: str, cursor=config.DEFAULT_SINCE) -> DataFrame:
+    """Staged orders at or after a cursor."""
+    return increments.incremental_slice(stage_orders(spark, landing_dir), cursor)
+
+
+def cursor_read(spark: SparkSession, landing_dir: str, requests=None) -> DataFrame:
+    """Stored cursors of the warehouse's workflows, with defaults."""
+    settings = _landing(spark, landing_dir)[config.SETTINGS]
+    reqs = cursors.requests_frame(spark, requests if requests is not None else config.CURSOR_REQUESTS)
+    return cursors.cursor_read(settings, reqs)
+
+
+def cursor_advance(spark: SparkSession, landing_dir: str, batch_from=None, batch_to=None) -> DataFrame:
+    """Next cursor of each document load for one arrival window."""
+    return increments.cursor_advance(_landing(spark, landing_dir), batch_from, batch_to)
+
+
+def restate_periods(spark: SparkSession, landing_dir: str, batch_from=None, batch_to=None) -> DataFrame:
+    """Mart periods an arrival window touches."""
+    return increments.restate_periods(_landing(spark, landing_dir), batch_from, batch_to)
+
+
+def late_arrivals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Late rows per table and business month."""
+    return increments.late_arrivals(_landing(spark, landing_dir))
+
+
+def ingest_lag_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate arrival-lag quantiles per table and month."""
+    return increments.ingest_lag_quantiles(_landing(spark, landing_dir))
+
+
+def restaurant_reach_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Closed orders and approximate distinct customers per restaurant and month."""
+    return increments.restaurant_reach_approx(_landing(spark, landing_dir))
+
+
+def extract_events_after(spark: SparkSession, landing_dir: str, cursor: int = -1) -> DataFrame:
+    """Outbox events after an id cursor."""
+    return increments.extract_events_after(_landing(spark, landing_dir)[config.BONUS_EVENTS], cursor)
+
+
+def extract_documents_after(
+    spark: SparkSession, landing_dir: str, cursor_ts=config.DEFAULT_SINCE, cursor_id: str = ""
+) -> DataFrame:
+    """Order documents after a (time, id) cursor."""
+    return increments.extract_documents_after(_landing(spark, landing_dir)[config.ORDERS], cursor_ts, cursor_id)
+
+
+def extract_deliveries_from(spark: SparkSession, landing_dir: str, from_ts=config.DEFAULT_SINCE) -> DataFrame:
+    """Deliveries at or after a delivery-time cursor."""
+    return increments.extract_deliveries_from(_landing(spark, landing_dir)[config.DELIVERIES], from_ts)
+
+
+def extract_couriers_offset(spark: SparkSession, landing_dir: str, offset: int = 0) -> DataFrame:
+    """Couriers after an offset into the id-sorted list."""
+    return increments.extract_couriers_offset(_landing(spark, landing_dir)[config.COURIERS], offset)
