@@ -53,22 +53,44 @@ def settlement_report(
 ) -> DataFrame:
     """Per restaurant version and day: closed-order sales, bonuses, fee and payout.
 
+    Built from stored detail tables: closed orders left-joined to their sales.
     ``as_written`` swaps the paid and granted bonus sums, reproducing the
     historical report whose sales fact stored the two the other way round.
     """
     closed = dim_orders.where(F.col("order_status") == F.lit("CLOSED")).select(
         "order_key", "restaurant_id", "restaurant_active_from", F.to_date("order_ts").alias("settlement_date")
     )
-    sales = fact_product_sales.select(
+    facts = fact_product_sales.select(
         F.col("order_key").alias("_sk"), "total_sum", "bonus_payment", "bonus_grant"
     )
-    joined = closed.join(sales, closed.order_key == sales._sk, "left")
+    joined = closed.join(facts, closed.order_key == facts._sk, "left")
+    sales = joined.select(
+        "order_key",
+        "restaurant_id",
+        "restaurant_active_from",
+        "settlement_date",
+        F.when(F.col("_sk").isNotNull(), 1).otherwise(0).alias("lines"),
+        "total_sum",
+        "bonus_payment",
+        "bonus_grant",
+    )
+    return settlement_from_sales(sales, dim_restaurants, as_written)
+
+
+def settlement_from_sales(sales: DataFrame, dim_restaurants: DataFrame, as_written: bool = False) -> DataFrame:
+    """The settlement report from per-order sales rows.
+
+    ``sales`` holds order_key, restaurant_id, restaurant_active_from,
+    settlement_date, lines (0 for an order without a sales row), total_sum,
+    bonus_payment and bonus_grant.
+    """
     zero = dec(0)
-    agg = joined.groupBy("restaurant_id", "restaurant_active_from", "settlement_date").agg(
-        F.count_distinct(F.when(F.col("_sk").isNotNull(), F.col("order_key"))).alias("orders_count"),
-        F.coalesce(F.sum("total_sum"), zero).alias("total"),
-        F.coalesce(F.sum("bonus_payment"), zero).alias("paid"),
-        F.coalesce(F.sum("bonus_grant"), zero).alias("granted"),
+    has = F.col("lines") > 0
+    agg = sales.groupBy("restaurant_id", "restaurant_active_from", "settlement_date").agg(
+        F.count_distinct(F.when(has, F.col("order_key"))).alias("orders_count"),
+        F.coalesce(F.sum(F.when(has, F.col("total_sum"))), zero).alias("total"),
+        F.coalesce(F.sum(F.when(has, F.col("bonus_payment"))), zero).alias("paid"),
+        F.coalesce(F.sum(F.when(has, F.col("bonus_grant"))), zero).alias("granted"),
     )
     if as_written:
         agg = agg.withColumnRenamed("paid", "_g").withColumnRenamed("granted", "paid").withColumnRenamed("_g", "granted")
@@ -138,6 +160,13 @@ def courier_ledger(
     the tier the exact monthly average selects.
     """
     rows = ledger_groups(fact_order_deliveries, dim_deliveries)
+    return ledger_from_rows(rows, dim_couriers, as_written, with_tier)
+
+
+def ledger_from_rows(
+    rows: DataFrame, dim_couriers: DataFrame, as_written: bool = False, with_tier: bool = False
+) -> DataFrame:
+    """The courier ledger from delivery rows with courier, year and month."""
     keys = ["courier_id", "settlement_year", "settlement_month"]
     tiers = config.COURIER_TIERS
     low = F.col("rate") <= 4
@@ -191,9 +220,11 @@ def tier_percent(tier: Column) -> Column:
     return out
 
 
-def delivery_pay(fact_order_deliveries: DataFrame, dim_deliveries: DataFrame) -> DataFrame:
-    """Per delivery: the tier its courier's monthly average selects, and the pay."""
-    rows = ledger_groups(fact_order_deliveries, dim_deliveries)
+def delivery_pay(rows: DataFrame) -> DataFrame:
+    """Per delivery: the tier its courier's monthly average selects, and the pay.
+
+    ``rows`` are delivery rows with courier, year and month (ledger_groups).
+    """
     keys = ["courier_id", "settlement_year", "settlement_month"]
     groups = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("rate").cast("bigint")).alias("rate_sum")

@@ -21,6 +21,7 @@ from tiffin import config
 from tiffin.functions import money
 from tiffin.functions.parsing import address_parts, name_parts
 from tiffin.plans import documents as D
+from tiffin.session import checkpoint_dir
 from tiffin.sources.landing import Landing
 
 
@@ -74,16 +75,34 @@ class DetailModel:
         first_from=config.FIRST_FROM,
         open_end=config.OPEN_END,
         as_written: bool = False,
+        materialize: bool = True,
     ):
         self.landing = landing
         self.since = since
         self.first_from = first_from
         self.open_end = open_end
         self.as_written = as_written
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Materialize an intermediate that several dimensions and facts read.
+
+        Each consumer prunes different columns, so Spark cannot reuse one
+        exchange for all of them and would parse the documents once per
+        consumer. A reliable checkpoint (in the session's shared checkpoint
+        folder) parses them once and also cuts the lineage, so a lost
+        executor does not send the job back to the raw JSON.
+        """
+        if not self.materialize:
+            return df
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # ----------------------------------------------------------- documents
     def _versions(self, table: str, fields) -> DataFrame:
-        return D.since_filter(fields(D.valid_versions(self.landing[table])), self.since)
+        # Exact copies cannot change a latest version, a first version or a
+        # change point, so the detail layer skips the copy-removing shuffle.
+        return D.since_filter(fields(D.valid_versions(self.landing[table], dedupe=False)), self.since)
 
     @cached_property
     def user_versions(self) -> DataFrame:
@@ -91,7 +110,7 @@ class DetailModel:
 
     @cached_property
     def restaurant_versions(self) -> DataFrame:
-        return self._versions(config.RESTAURANTS, D.restaurant_fields)
+        return self._shared(self._versions(config.RESTAURANTS, D.restaurant_fields))
 
     @cached_property
     def order_versions(self) -> DataFrame:
@@ -107,11 +126,11 @@ class DetailModel:
 
     @cached_property
     def latest_orders(self) -> DataFrame:
-        return D.latest(self.order_versions)
+        return self._shared(D.latest(self.order_versions))
 
     @cached_property
     def latest_deliveries(self) -> DataFrame:
-        return D.latest(self.delivery_versions)
+        return self._shared(D.latest(self.delivery_versions))
 
     # ---------------------------------------------------------- dimensions
     @cached_property
@@ -364,25 +383,51 @@ class DetailModel:
             money.cents(F.col("tip_sum")).alias("tip_sum"),
         )
 
+    @cached_property
+    def ledger_rows(self) -> DataFrame:
+        """Delivery facts with their courier, year and month, for the ledger."""
+        d = self._delivery_facts.where(F.col("_order_ok") & (F.size("fact_reasons") == 0))
+        date = F.date_trunc("second", "delivery_ts").cast("timestamp_ntz")
+        return d.select(
+            F.col("object_id").alias("delivery_id"),
+            "courier_id",
+            F.year(date).cast("smallint").alias("settlement_year"),
+            F.month(date).cast("smallint").alias("settlement_month"),
+            F.col("rate").cast("smallint").alias("rate"),
+            money.cents(F.col("sum")).alias("order_total_sum"),
+            money.cents(F.col("tip_sum")).alias("tip_sum"),
+        )
+
     # --------------------------------------------------------------- sales
     @cached_property
-    def closed_order_lines(self) -> DataFrame:
-        """Every order line of closed orders, with the product version at order time."""
-        closed = self.dim_orders.where(F.col("order_status") == F.lit("CLOSED")).select(
-            "order_key", "order_ts"
+    def _closed_orders(self) -> DataFrame:
+        return self._orders_resolved.where(
+            (F.size("missing") == 0) & (F.col("final_status") == F.lit("CLOSED"))
+        ).select(
+            F.col("object_id").alias("order_key"), "restaurant_id", "restaurant_active_from", "order_ts", "items"
         )
-        items = self.latest_orders.select(F.col("object_id").alias("_okey"), F.inline("items"))
-        lines = closed.join(items, closed.order_key == items._okey).drop("_okey")
-        pv = self.dim_products.select(
+
+    @cached_property
+    def _product_versions(self) -> DataFrame:
+        return self.dim_products.select(
             F.col("product_id").alias("_pid"),
             F.col("active_from"),
             F.col("active_to").alias("_pto"),
             F.col("product_name").alias("menu_product_name"),
             F.col("product_price").alias("menu_price"),
         )
+
+    def _with_product_version(self, lines: DataFrame) -> DataFrame:
+        pv = self._product_versions
         cond = (lines.product_id == pv._pid) & (pv.active_from <= lines.order_ts) & (lines.order_ts < pv._pto)
         return lines.join(pv, cond, "left").drop("_pid", "_pto")
 
+    @cached_property
+    def closed_order_lines(self) -> DataFrame:
+        """Every order line of closed orders, with the product version at order time."""
+        lines = self._closed_orders.select("order_key", "order_ts", F.inline("items"))
+        return self._with_product_version(lines)
+
     @cached_property
     def bonus_lines(self) -> DataFrame:
         """Bonus paid and granted per order and product, over all transactions."""
@@ -395,15 +440,37 @@ class DetailModel:
         )
 
     @cached_property
-    def fact_product_sales(self) -> DataFrame:
-        """One row per product of each closed order, with its bonuses."""
-        lines = self.closed_order_lines.where(
-            F.col("active_from").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull()
-        )
-        sales = lines.groupBy("order_key", "product_id").agg(
-            F.sum("quantity").alias("product_count"),
-            F.max("price").alias("price"),
-            F.sum(F.col("quantity") * F.col("price")).alias("total"),
+    def sales(self) -> DataFrame:
+        """Per closed order and product: counts, sums and bonuses, with the order's
+        restaurant version and day.
+
+        Orders without a usable line keep one row with ``lines = 0``, so a
+        restaurant-day whose orders have no sales still appears in the report.
+        Grouping by (order, product) matches the bonus lines' partitioning,
+        so their join needs no further exchange.
+        """
+        c = self._closed_orders
+        lines = c.select(
+            "order_key", "restaurant_id", "restaurant_active_from", "order_ts", F.explode_outer("items").alias("it")
+        ).select(
+            "order_key",
+            "restaurant_id",
+            "restaurant_active_from",
+            "order_ts",
+            F.col("it.product_id").alias("product_id"),
+            F.col("it.quantity").alias("quantity"),
+            F.col("it.price").alias("price"),
+        )
+        lines = self._with_product_version(lines)
+        usable = F.col("active_from").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull()
+        per_product = lines.groupBy("order_key", "product_id").agg(
+            F.first("restaurant_id").alias("restaurant_id"),
+            F.first("restaurant_active_from").alias("restaurant_active_from"),
+            F.first("order_ts").alias("order_ts"),
+            F.count(F.when(usable, 1)).alias("lines"),
+            F.sum(F.when(usable, F.col("quantity"))).alias("product_count"),
+            F.max(F.when(usable, F.col("price"))).alias("price"),
+            F.sum(F.when(usable, F.col("quantity") * F.col("price"))).alias("total"),
         )
         bonus = self.bonus_lines.select(
             F.col("order_id").alias("_bo"),
@@ -411,14 +478,18 @@ class DetailModel:
             F.col("bonus_payment").alias("_pay"),
             F.col("bonus_grant").alias("_grant"),
         )
-        cond = (sales.order_key == bonus._bo) & (sales.product_id == bonus._bp)
-        sales = sales.join(bonus, cond, "left")
+        cond = (per_product.order_key == bonus._bo) & (per_product.product_id == bonus._bp)
+        j = per_product.join(bonus, cond, "left")
         pay, grant = F.coalesce("_pay", money.dec(0)), F.coalesce("_grant", money.dec(0))
         if self.as_written:
             pay, grant = grant, pay
-        return sales.select(
+        return j.select(
             "order_key",
             "product_id",
+            "restaurant_id",
+            "restaurant_active_from",
+            F.to_date("order_ts").alias("settlement_date"),
+            "lines",
             F.col("product_count").cast("int").alias("product_count"),
             money.cents(F.col("price")).alias("product_price"),
             money.cents(F.col("total")).alias("total_sum"),
@@ -426,6 +497,13 @@ class DetailModel:
             money.cents(grant).alias("bonus_grant"),
         )
 
+    @cached_property
+    def fact_product_sales(self) -> DataFrame:
+        """One row per product of each closed order, with its bonuses."""
+        return self.sales.where(F.col("lines") > 0).select(
+            "order_key", "product_id", "product_count", "product_price", "total_sum", "bonus_payment", "bonus_grant"
+        )
+
     # ------------------------------------------------------------- pending
     @cached_property
     def pending(self) -> DataFrame:

@@ -130,7 +130,7 @@ def settlement_report(
 ) -> DataFrame:
     """Daily restaurant settlement report."""
     m = _model(spark, landing_dir, since, as_written)
-    return marts.settlement_report(m.dim_orders, m.fact_product_sales, m.dim_restaurants)
+    return marts.settlement_from_sales(m.sales, m.dim_restaurants)
 
 
 def settlement_report_as_written(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
@@ -143,7 +143,7 @@ def courier_ledger(
 ) -> DataFrame:
     """Monthly courier ledger."""
     m = _model(spark, landing_dir, since)
-    return marts.courier_ledger(m.fact_order_deliveries, m.dim_deliveries, m.dim_couriers, as_written)
+    return marts.ledger_from_rows(m.ledger_rows, m.dim_couriers, as_written)
 
 
 def courier_ledger_as_written(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
@@ -153,14 +153,13 @@ def courier_ledger_as_written(spark: SparkSession, landing_dir: str, since=confi
 
 def delivery_pay(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
     """Per-delivery courier pay by the monthly average rating."""
-    m = _model(spark, landing_dir, since)
-    return marts.delivery_pay(m.fact_order_deliveries, m.dim_deliveries)
+    return marts.delivery_pay(_model(spark, landing_dir, since).ledger_rows)
 
 
 def courier_tier_distribution(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
     """Couriers, deliveries and pay per month and tier."""
     m = _model(spark, landing_dir, since)
-    ledger = marts.courier_ledger(m.fact_order_deliveries, m.dim_deliveries, m.dim_couriers, with_tier=True)
+    ledger = marts.ledger_from_rows(m.ledger_rows, m.dim_couriers, with_tier=True)
     return marts.courier_tier_distribution(ledger)
 
 

@@ -15,6 +15,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -25,6 +26,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", "8g")
+    # JSON parsing is CPU-heavy per byte: keep post-shuffle partitions small
+    # so adaptive coalescing does not fold a parse stage into one task.
+    builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -33,9 +33,36 @@ ARRIVAL = {
 }
 
 
+# Key each table is spread by when it arrives in too few splits.
+KEYS = {
+    **{name: "object_id" for name in config.DOCUMENT_TABLES},
+    config.BONUS_USERS: "id",
+    config.BONUS_RANKS: "id",
+    config.BONUS_EVENTS: "id",
+    config.SETTINGS: "workflow_key",
+}
+
+
 def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     """One landing table, ``<directory>/<name>.parquet``, with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(directory, f"{name}.parquet"))
+    df = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(directory, f"{name}.parquet"))
+    return spread(df, KEYS[name])
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by its key when it has fewer splits than cores.
+
+    A landing file written as one row group is read by a single task, and
+    parsing its JSON there would leave the other cores idle. Large inputs
+    arrive in many splits and are left alone. Partitioning by the document
+    key also serves the per-key aggregations that follow without another
+    exchange.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 class Landing:
