@@ -76,8 +76,13 @@ class DetailModel:
         open_end=config.OPEN_END,
         as_written: bool = False,
         materialize: bool = True,
+        dims: dict[str, DataFrame] | None = None,
     ):
         self.landing = landing
+        # Stored dimensions to resolve lookups against instead of deriving
+        # them from ``landing``: an incremental run derives only the keys its
+        # batch touches and looks everything else up in the stored tables.
+        self.dims = dict(dims or {})
         self.since = since
         self.first_from = first_from
         self.open_end = open_end
@@ -136,6 +141,8 @@ class DetailModel:
     @cached_property
     def dim_users(self) -> DataFrame:
         """Insert-only: name and login from each user's earliest usable version."""
+        if "dim_users" in self.dims:
+            return self.dims["dim_users"]
         first = self.user_versions.groupBy("object_id").agg(
             F.min_by(F.struct("name", "login"), D.version_order()).alias("v")
         )
@@ -163,6 +170,8 @@ class DetailModel:
     @cached_property
     def dim_couriers(self) -> DataFrame:
         """Latest courier version that passes the checks, name split in two."""
+        if "dim_couriers" in self.dims:
+            return self.dims["dim_couriers"]
         ok = self._courier_checked.where(F.size("reasons") == 0)
         last = D.latest(ok.select("object_id", "object_value", "loaded_at", "doc_ts", "parts"))
         return last.select(
@@ -220,6 +229,8 @@ class DetailModel:
     @cached_property
     def dim_restaurants(self) -> DataFrame:
         """Versioned by name: a rename closes the open version at its update time."""
+        if "dim_restaurants" in self.dims:
+            return self.dims["dim_restaurants"]
         df = self.restaurant_versions.select(
             "object_id", "name", "doc_ts", D.version_order().alias("_seq")
         )
@@ -268,6 +279,8 @@ class DetailModel:
     @cached_property
     def dim_products(self) -> DataFrame:
         """Versioned menu products tied to the restaurant version they belong to."""
+        if "dim_products" in self.dims:
+            return self.dims["dim_products"]
         items = self._menu_items.where(
             F.col("price").isNotNull() & (F.col("price") >= 0) & F.col("product_id").isNotNull()
         ).select(
@@ -318,6 +331,8 @@ class DetailModel:
     @cached_property
     def dim_orders(self) -> DataFrame:
         """Orders whose user, time and restaurant version all resolve."""
+        if "dim_orders" in self.dims:
+            return self.dims["dim_orders"]
         ok = self._orders_resolved.where(F.size("missing") == 0)
         return ok.select(
             F.col("object_id").alias("order_key"),

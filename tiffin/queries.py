@@ -9,12 +9,16 @@ or a stream's micro-batch just as well.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import config
 from tiffin.operators import cursors
 from tiffin.plans import history, increments, marts, quality, staging
 from tiffin.plans.model import DetailModel
+from tiffin.plans.warehouse import Warehouse
+from tiffin.session import checkpoint_dir
 from tiffin.sources.landing import Landing
 
 
@@ -306,3 +310,97 @@ def extract_deliveries_from(spark: SparkSession, landing_dir: str, from_ts=confi
 def extract_couriers_offset(spark: SparkSession, landing_dir: str, offset: int = 0) -> DataFrame:
     """Couriers after an offset into the id-sorted list."""
     return increments.extract_couriers_offset(_landing(spark, landing_dir)[config.COURIERS], offset)
+
+
+# ---------------------------------------------------------- stored warehouse
+def warehouse_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one warehouse under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _first_load(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> Warehouse:
+    wh = Warehouse(spark, root or warehouse_root(spark, "warehouse"), since=since)
+    wh.load(Landing.from_dir(spark, landing_dir))
+    return wh
+
+
+def warehouse_first_load(
+    spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None
+) -> DataFrame:
+    """Load every landed row into empty staging, detail and mart tables; the settlement report."""
+    wh = _first_load(spark, landing_dir, since, root)
+    return wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS)
+
+
+def detail_layer_run(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
+    """Run the detail layer over all landed rows; row count per written detail table."""
+    return _first_load(spark, landing_dir, since, root).detail_counts()
+
+
+def mart_layer_run(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
+    """Run the marts over the detail layer; row count per written mart."""
+    return _first_load(spark, landing_dir, since, root).mart_counts()
+
+
+def warehouse_incremental_batches(
+    spark: SparkSession,
+    landing_dir: str,
+    grain: str = "day",
+    since=config.DEFAULT_SINCE,
+    root: str | None = None,
+) -> DataFrame:
+    """Backfill batch by batch, one arrival period (``grain``) at a time; the final settlement report.
+
+    Each batch runs staging, detail and marts from the cursors the previous
+    batch committed; pending rows are retried, touched periods restated.
+    """
+    wh = Warehouse(spark, root or warehouse_root(spark, "backfill"), since=since)
+    landing = Landing.from_dir(spark, landing_dir)
+    for batch, batch_to in arrival_batches(landing, grain):
+        wh.load(batch, arrival_to=batch_to)
+    return wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS)
+
+
+def arrival_batches(landing: Landing, grain: str = "day"):
+    """(batch, batch_end) per arrival period holding rows, in ascending order.
+
+    The periods are found with one small aggregate (a row per period); the
+    bonus-system tables without an arrival time ride with the first batch.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tiffin.sources.landing import ARRIVAL
+
+    periods = None
+    for name, col in ARRIVAL.items():
+        p = landing[name].select(F.date_trunc(grain, F.col(col).cast("timestamp")).cast("timestamp_ntz").alias("p"))
+        periods = p if periods is None else periods.union(p)
+    starts = sorted(r[0] for r in periods.distinct().collect() if r[0] is not None)
+    for i, start in enumerate(starts):
+        end = starts[i + 1] if i + 1 < len(starts) else _next_period(start, grain)
+        window = landing.where_arrival(lambda c, s=start, e=end: (c >= F.lit(s)) & (c < F.lit(e)))
+        tables = {n: (lambda n=n: window[n]) for n in ARRIVAL}
+        if i == 0:
+            for n in (config.BONUS_USERS, config.BONUS_RANKS):
+                tables[n] = (lambda n=n: landing[n])
+        yield Landing(tables), end
+    del dt
+
+
+def _next_period(start, grain: str):
+    import datetime as dt
+
+    if grain == "day":
+        return start + dt.timedelta(days=1)
+    if grain == "week":
+        return start + dt.timedelta(days=7)
+    if grain == "month":
+        return (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    if grain == "quarter":
+        month = start.month + 3
+        return start.replace(year=start.year + (month - 1) // 12, month=(month - 1) % 12 + 1)
+    if grain == "year":
+        return start.replace(year=start.year + 1)
+    raise ValueError(f"unknown grain {grain}")

@@ -84,6 +84,11 @@ class Landing:
         return name in self._tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            # An absent table reads as empty, so a job restricted to some
+            # tables can still evaluate plans that mention the others.
+            spark = SparkSession.getActiveSession()
+            return spark.createDataFrame([], SCHEMAS[name])
         table = self._tables[name]
         if callable(table):
             table = table()
