@@ -399,13 +399,15 @@ class Warehouse:
         self._merge("courier_ledger", ledger, months)
 
     # ---------------------------------------------------------------- run
-    def load(self, batch: Landing, arrival_to: dt.datetime | None = None) -> None:
-        """One run of staging, detail and marts over a batch of landed rows."""
+    def load(self, batch: Landing, arrival_to: dt.datetime | None = None, layers=("stage", "detail", "marts")) -> None:
+        """One run over a batch of landed rows: staging, then (by default) detail and marts."""
         self._new = {}
         self.store.begin()
         touched = self._stage(batch)
-        periods = self._detail(touched)
-        self._marts(periods)
+        if "detail" in layers:
+            periods = self._detail(touched)
+            if "marts" in layers:
+                self._marts(periods)
         self.store.commit(self._new, self._cursors(batch, arrival_to))
         self._new = {}
 

@@ -20,6 +20,7 @@ from tiffin.plans.model import DetailModel
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import checkpoint_dir
 from tiffin.sources.landing import Landing
+from tiffin.streaming import warehouse_stream
 
 
 def _model(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, as_written=False) -> DetailModel:
@@ -345,7 +346,7 @@ def mart_layer_run(spark: SparkSession, landing_dir: str, since=config.DEFAULT_S
 def warehouse_incremental_batches(
     spark: SparkSession,
     landing_dir: str,
-    grain: str = "day",
+    grain: str = "year",
     since=config.DEFAULT_SINCE,
     root: str | None = None,
 ) -> DataFrame:
@@ -353,6 +354,10 @@ def warehouse_incremental_batches(
 
     Each batch runs staging, detail and marts from the cursors the previous
     batch committed; pending rows are retried, touched periods restated.
+    ``grain`` is "day", "week", "month", "quarter" or "year". Every run has
+    a fixed cost of a few hundred small Spark jobs, so a backfill of years
+    of history uses coarse batches; the end state does not depend on the
+    grain, which is what the backfill checks.
     """
     wh = Warehouse(spark, root or warehouse_root(spark, "backfill"), since=since)
     landing = Landing.from_dir(spark, landing_dir)
@@ -404,3 +409,52 @@ def _next_period(start, grain: str):
     if grain == "year":
         return start.replace(year=start.year + 1)
     raise ValueError(f"unknown grain {grain}")
+
+
+# ---------------------------------------------------------------- streaming
+def _stream(spark, landing_dir, name, tables, layers, root, checkpoint, max_files_per_trigger):
+    root = root or warehouse_root(spark, name)
+    checkpoint = checkpoint or f"{root}/_stream_checkpoint"
+    return warehouse_stream.run_stream(
+        spark, landing_dir, root, checkpoint, tables, layers, max_files_per_trigger
+    )
+
+
+def stream_staging(
+    spark: SparkSession, landing_dir: str, root: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stage order documents from a file stream; the staged table once all files are in."""
+    wh = _stream(spark, landing_dir, "stream-staging", warehouse_stream.STAGING_TABLES, ("stage",),
+                 root, checkpoint, max_files_per_trigger)
+    return wh.table("stage_orders").select(*staging.STAGED_COLUMNS)
+
+
+def stream_bonus_events(
+    spark: SparkSession, landing_dir: str, root: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stage outbox events from a file stream, each id once; the staged events."""
+    wh = _stream(spark, landing_dir, "stream-events", warehouse_stream.EVENT_TABLES, ("stage",),
+                 root, checkpoint, max_files_per_trigger)
+    return wh.table("stage_bonus_events").select("id", "event_ts", "event_type", "event_value")
+
+
+def stream_warehouse(
+    spark: SparkSession, landing_dir: str, root: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the whole warehouse on file streams of six landing tables; the settlement report."""
+    wh = _stream(spark, landing_dir, "stream-warehouse", warehouse_stream.WAREHOUSE_TABLES,
+                 ("stage", "detail", "marts"), root, checkpoint, max_files_per_trigger)
+    return wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS)
+
+
+def stream_courier_ledger(
+    spark: SparkSession, landing_dir: str, root: str | None = None, checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep the courier ledger current from file streams; the ledger once all files are in."""
+    wh = _stream(spark, landing_dir, "stream-ledger", warehouse_stream.LEDGER_TABLES,
+                 ("stage", "detail", "marts"), root, checkpoint, max_files_per_trigger)
+    return wh.table("courier_ledger").select(*marts.LEDGER_COLUMNS)
