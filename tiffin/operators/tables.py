@@ -122,13 +122,29 @@ class TableStore:
         rows = rows.hint("rebalance", PART)
         rows.write.mode("errorifexists").partitionBy(PART).parquet(path)
         written = {d.rsplit(f"{PART}=", 1)[1]: d for d in list_dirs(self.spark, path) if f"{PART}=" in d}
-        old = dict(self.tables.get(name, {}).get("parts", {})) if parts is not None else {}
+        prior = self.tables.get(name, {}) if parts is not None else {}
+        old = dict(prior.get("parts", {}))
+        counts = dict(prior.get("counts", {}))
         for p in parts or []:
             old.pop(str(p), None)
+            counts.pop(str(p), None)
         old.update(written)
+        if written:
+            # Statistics of the rewritten partitions only: Parquet footers
+            # answer the count without reading the data.
+            fresh = self.spark.read.parquet(path).groupBy(F.col(PART).cast("string")).count().collect()
+            counts.update({str(r[0]): int(r[1]) for r in fresh})
         # Partition folders hold every column but the partition column.
         schema = StructType([f for f in rows.schema.fields if f.name != PART])
-        return {"parts": old, "schema": schema.json()}
+        return {"parts": old, "counts": counts, "schema": schema.json()}
+
+    def statistics(self) -> list[tuple[str, str, int]]:
+        """(table, partition, rows) of every committed partition, from the manifest."""
+        return [
+            (name, p, int(n))
+            for name, meta in sorted(self.tables.items())
+            for p, n in sorted(meta.get("counts", {}).items())
+        ]
 
 
 def partition_values(df: DataFrame) -> DataFrame:

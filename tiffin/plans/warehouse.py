@@ -433,14 +433,27 @@ class Warehouse:
         return out
 
     # ------------------------------------------------------------ results
+    def statistics(self) -> DataFrame:
+        """(table_name, partition, row_count) of every stored partition.
+
+        Counts are refreshed for the partitions each run rewrites and kept in
+        the commit, so reading them scans no table.
+        """
+        rows = self.store.statistics()
+        return self.spark.createDataFrame(rows, "table_name STRING, partition STRING, row_count BIGINT")
+
+    def _counts(self, names) -> DataFrame:
+        stats = self.statistics().where(F.col("table_name").isin(list(names)))
+        known = self.spark.createDataFrame([(n,) for n in names if self.store.has(n)], "table_name STRING")
+        totals = stats.groupBy("table_name").agg(F.sum("row_count").cast("bigint").alias("row_count"))
+        return known.join(totals, "table_name", "left").select(
+            "table_name", F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count")
+        )
+
     def detail_counts(self) -> DataFrame:
         """(table_name, row_count) of every detail table."""
-        parts = [self.table(n).select(F.lit(n).alias("table_name")) for n in DETAIL_TABLES if self.table(n) is not None]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        return self._counts(DETAIL_TABLES)
 
     def mart_counts(self) -> DataFrame:
-        parts = [self.table(n).select(F.lit(n).alias("table_name")) for n in MART_TABLES if self.table(n) is not None]
-        return parts[0].unionByName(parts[1]).groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        """(table_name, row_count) of both marts."""
+        return self._counts(MART_TABLES)

@@ -333,6 +333,11 @@ def warehouse_first_load(
     return wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS)
 
 
+def write_layer(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
+    """Load every layer into partitioned tables; the refreshed row counts per table and partition."""
+    return _first_load(spark, landing_dir, since, root).statistics()
+
+
 def detail_layer_run(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
     """Run the detail layer over all landed rows; row count per written detail table."""
     return _first_load(spark, landing_dir, since, root).detail_counts()
