@@ -50,27 +50,54 @@ def since_filter(df: DataFrame, since) -> DataFrame:
     return df.where(F.col("doc_ts") >= F.lit(since).cast("timestamp_ntz"))
 
 
-def latest(df: DataFrame, key: str = "object_id") -> DataFrame:
+def usable_versions(raw: DataFrame, since) -> DataFrame:
+    """Every landed row with ``doc``, ``doc_ts`` and a ``usable`` flag.
+
+    ``usable`` marks valid rows whose document time is at or after
+    ``since``. The flag is kept as a column rather than applied as a filter:
+    a filter on parsed fields would be pushed below the projection with the
+    parse copied into it, parsing each document once per predicate. Jobs
+    that pick one version per key rank unusable rows last and drop keys
+    whose pick is unusable (see ``latest``).
+    """
+    rows = raw.withColumn("doc", J.parse("object_value"))
+    upd = J.get_time("doc", "$.update_ts")
+    rows = rows.withColumn("update_ts_field", upd).withColumn(
+        "doc_ts", F.coalesce(F.col("update_ts_field"), F.col("loaded_at"))
+    )
+    usable = F.col("doc").isNotNull()
+    if since is not None:
+        usable = usable & (F.col("doc_ts") >= F.lit(since).cast("timestamp_ntz"))
+    return rows.withColumn("usable", usable)
+
+
+def latest(df: DataFrame, key: str = "object_id", flag: str | None = None) -> DataFrame:
     """Latest version per key: greatest (doc_ts, loaded_at, object_value).
 
     A grouped ``max_by`` rather than a window, so partial aggregation runs
     before the shuffle and one very busy key never lands whole in one task.
+    With ``flag``, rows where the flag is false rank below every flagged row
+    and keys without a flagged row are dropped after the aggregate.
     """
     cols = [c for c in df.columns if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), version_order()).alias("_v"))
-        .select(key, "_v.*")
-    )
+    order = version_order() if flag is None else F.struct(F.col(flag), *VERSION_ORDER)
+    out = df.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_v")).select(key, "_v.*")
+    if flag is not None:
+        out = out.where(F.col(flag)).drop(flag)
+    return out
+
+
+BASE = ["object_id", "object_value", "loaded_at", "doc_ts", "usable"]
 
 
-BASE = ["object_id", "object_value", "loaded_at", "doc_ts"]
+def _base(versions: DataFrame) -> list[str]:
+    return [c for c in BASE if c in versions.columns]
 
 
 def user_fields(versions: DataFrame) -> DataFrame:
     d = F.col("doc")
     return versions.select(
-        *BASE,
+        *_base(versions),
         J.get("doc", "$.name").alias("name"),
         J.get("doc", "$.login").alias("login"),
         J.get_id(d, "$._id").alias("doc_key"),
@@ -89,7 +116,7 @@ def restaurant_fields(versions: DataFrame) -> DataFrame:
         ),
     )
     return versions.select(
-        *BASE,
+        *_base(versions),
         J.get("doc", "$.name").alias("name"),
         J.get_id("doc", "$._id").alias("doc_key"),
         menu.alias("menu"),
@@ -108,7 +135,7 @@ def order_fields(versions: DataFrame) -> DataFrame:
         ),
     )
     return versions.select(
-        *BASE,
+        *_base(versions),
         J.get_id("doc", "$._id").alias("doc_key"),
         J.get_time("doc", "$.date").alias("order_ts"),
         J.get("doc", "$.final_status").alias("final_status"),
@@ -120,7 +147,7 @@ def order_fields(versions: DataFrame) -> DataFrame:
 
 def courier_fields(versions: DataFrame) -> DataFrame:
     return versions.select(
-        *BASE,
+        *_base(versions),
         J.get_id("doc", "$._id").alias("doc_key"),
         J.get("doc", "$.name").alias("name"),
     )
@@ -128,7 +155,7 @@ def courier_fields(versions: DataFrame) -> DataFrame:
 
 def delivery_fields(versions: DataFrame) -> DataFrame:
     return versions.select(
-        *BASE,
+        *_base(versions),
         J.get("doc", "$.delivery_id").alias("doc_key"),
         J.get_id("doc", "$.order_id").alias("order_id"),
         J.get_id("doc", "$.courier_id").alias("courier_id"),

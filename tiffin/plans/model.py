@@ -105,17 +105,23 @@ class DetailModel:
 
     # ----------------------------------------------------------- documents
     def _versions(self, table: str, fields) -> DataFrame:
-        # Exact copies cannot change a latest version, a first version or a
-        # change point, so the detail layer skips the copy-removing shuffle.
-        return D.since_filter(fields(D.valid_versions(self.landing[table], dedupe=False)), self.since)
+        """Typed versions of every landed row, flagged ``usable``.
+
+        Exact copies cannot change a latest version, a first version or a
+        change point, so the detail layer skips the copy-removing shuffle.
+        """
+        return fields(D.usable_versions(self.landing[table], self.since))
+
+    def _usable(self, df: DataFrame) -> DataFrame:
+        return df.where(F.col("usable")).drop("usable")
 
     @cached_property
     def user_versions(self) -> DataFrame:
-        return self._versions(config.ORDER_USERS, D.user_fields)
+        return self._usable(self._versions(config.ORDER_USERS, D.user_fields))
 
     @cached_property
     def restaurant_versions(self) -> DataFrame:
-        return self._shared(self._versions(config.RESTAURANTS, D.restaurant_fields))
+        return self._shared(self._usable(self._versions(config.RESTAURANTS, D.restaurant_fields)))
 
     @cached_property
     def order_versions(self) -> DataFrame:
@@ -123,7 +129,7 @@ class DetailModel:
 
     @cached_property
     def courier_versions(self) -> DataFrame:
-        return self._versions(config.COURIERS, D.courier_fields)
+        return self._usable(self._versions(config.COURIERS, D.courier_fields))
 
     @cached_property
     def delivery_versions(self) -> DataFrame:
@@ -131,11 +137,11 @@ class DetailModel:
 
     @cached_property
     def latest_orders(self) -> DataFrame:
-        return self._shared(D.latest(self.order_versions))
+        return self._shared(D.latest(self.order_versions, flag="usable"))
 
     @cached_property
     def latest_deliveries(self) -> DataFrame:
-        return self._shared(D.latest(self.delivery_versions))
+        return self._shared(D.latest(self.delivery_versions, flag="usable"))
 
     # ---------------------------------------------------------- dimensions
     @cached_property

@@ -49,29 +49,66 @@ def _number(doc: Column, path: str) -> Column:
     return J.get(doc, path, "decimal(38,10)")
 
 
-def _any(doc: Column, array_path: str | None, path: str, pred) -> Column:
-    if array_path is None:
-        return pred(doc, path)
-    return F.coalesce(F.exists(J.get_array(doc, array_path), lambda x: pred(x, path)), F.lit(False))
+def _field_text(doc: Column, path: str) -> Column:
+    """A field as text (numbers as their JSON text); NULL when absent or JSON null."""
+    return J.get(doc, path, "string")
 
 
-def _bad_number(doc: Column, path: str) -> Column:
-    return J.present(doc, path) & _number(doc, path).isNull() & J.get(doc, path, "double").isNull()
+def _bad_text(text: Column) -> Column:
+    return text.isNotNull() & text.try_cast("double").isNull()
 
 
-def _negative(doc: Column, path: str) -> Column:
-    return F.coalesce(_number(doc, path) < 0, F.lit(False))
+def _negative_text(text: Column) -> Column:
+    return F.coalesce(text.try_cast("decimal(38,10)") < 0, F.lit(False))
+
+
+def _any_of(flags: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
+
+
+def _number_flags(table: str, doc: Column) -> list[tuple[Column, str]]:
+    """(bad_number, negative_amount) conditions, walking each array once.
+
+    Every checked field is read once, as text: a number reads as its JSON
+    text, numeric text as itself, and anything else does not cast to a
+    number.
+    """
+    fields = _NUMBER_FIELDS.get(table, [])
+    if not fields:
+        return []
+    bad, neg = [], []
+    arrays: dict[str, list[str]] = {}
+    for array_path, path in fields:
+        if array_path is None:
+            text = _field_text(doc, path)
+            bad.append(_bad_text(text))
+            if path not in _NO_NEGATIVE_EXCLUDED:
+                neg.append(_negative_text(text))
+        else:
+            arrays.setdefault(array_path, []).append(path)
+    for array_path, paths in arrays.items():
+        per_item = F.transform(J.get_array(doc, array_path), _item_flags(paths))
+        bad.append(F.coalesce(F.exists(per_item, lambda f: f["bad"]), F.lit(False)))
+        neg.append(F.coalesce(F.exists(per_item, lambda f: f["neg"]), F.lit(False)))
+    return [(_any_of(bad), "bad_number"), (_any_of(neg), "negative_amount")]
+
+
+def _item_flags(paths: list[str]):
+    """Lambda giving one array element's (bad, neg) flags over the given fields."""
+
+    def flags(x: Column) -> Column:
+        texts = [(_field_text(x, p), p) for p in paths]
+        return F.struct(
+            _any_of([_bad_text(t) for t, _ in texts]).alias("bad"),
+            _any_of([_negative_text(t) for t, p in texts if p not in _NO_NEGATIVE_EXCLUDED]).alias("neg"),
+        )
+
+    return flags
 
 
 def _rules(table: str, doc: Column, object_id: Column) -> list[tuple[Column, str]]:
     """(condition that breaks the rule, rule name) for one document kind."""
-    rules: list[tuple[Column, str]] = []
-    fields = _NUMBER_FIELDS.get(table, [])
-    if fields:
-        rules.append((reduce(lambda a, b: a | b, [_any(doc, a, p, _bad_number) for a, p in fields]), "bad_number"))
-        neg = [_any(doc, a, p, _negative) for a, p in fields if p not in _NO_NEGATIVE_EXCLUDED]
-        if neg:
-            rules.append((reduce(lambda a, b: a | b, neg), "negative_amount"))
+    rules: list[tuple[Column, str]] = _number_flags(table, doc)
     if table in config.DOCUMENT_TABLES:
         key_path = "$.delivery_id" if table == config.DELIVERIES else "$._id"
         rules.append((J.get_id(doc, key_path).isNull(), "missing_key"))
