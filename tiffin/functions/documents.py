@@ -26,6 +26,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def with_parsed(df, text: str, name: str = "doc"):
+    """``df`` plus ``name``: the VARIANT of column ``text``, parsed exactly once.
+
+    The parse sits in a one-element generator. A filter on fields read from
+    the document cannot be pushed below a generator, so the optimizer never
+    copies the parse into pushed-down predicates, which would parse each
+    document again for every predicate.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(text).alias(name)))))
+
+
 def canonical(doc: Column | str) -> Column:
     """Compact JSON text of a parsed document with object keys sorted.
 

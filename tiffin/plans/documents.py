@@ -27,7 +27,7 @@ def version_order() -> Column:
 def parsed(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Landed document rows with ``doc`` (VARIANT, NULL when invalid)."""
     rows = raw.dropDuplicates(["object_id", "object_value", "loaded_at"]) if dedupe else raw
-    return rows.withColumn("doc", J.parse("object_value"))
+    return J.with_parsed(rows, "object_value")
 
 
 def valid_versions(raw: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -60,7 +60,7 @@ def usable_versions(raw: DataFrame, since) -> DataFrame:
     that pick one version per key rank unusable rows last and drop keys
     whose pick is unusable (see ``latest``).
     """
-    rows = raw.withColumn("doc", J.parse("object_value"))
+    rows = J.with_parsed(raw, "object_value")
     upd = J.get_time("doc", "$.update_ts")
     rows = rows.withColumn("update_ts_field", upd).withColumn(
         "doc_ts", F.coalesce(F.col("update_ts_field"), F.col("loaded_at"))
@@ -175,7 +175,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def bonus_transactions(events: DataFrame) -> DataFrame:
     """Distinct-id ``bonus_transaction`` events with a valid JSON body, typed."""
     ev = distinct_events(events).where(F.col("event_type") == F.lit("bonus_transaction"))
-    ev = ev.withColumn("body", J.parse("event_value")).where(F.col("body").isNotNull())
+    ev = J.with_parsed(ev, "event_value", "body").where(F.col("body").isNotNull())
     payments = F.transform(
         J.get_array("body", "$.product_payments"),
         lambda x, i: F.struct(

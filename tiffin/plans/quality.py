@@ -142,38 +142,51 @@ def _reason_array(rules: list[tuple[Column, str]]) -> Column:
 
 
 def checked_rows(landing: Landing, table: str) -> DataFrame:
-    """Every distinct landed row of a table with the sorted list of rules it breaks."""
+    """Every distinct landed row of a table with the sorted list of rules it breaks.
+
+    The rules run map-side on every landed row; exact copies are collapsed
+    afterwards by their row hash, so the shuffle carries hashes and reasons
+    rather than document text. Collapsing with a grouped ``first`` also
+    keeps later filters on the reasons above the aggregate, so the optimizer
+    cannot copy the rule expressions (and the parse inside them) into a
+    pushed-down filter.
+    """
     raw = landing[table]
     if table == config.BONUS_EVENTS:
-        rows = raw.dropDuplicates()
-        doc = J.parse("event_value")
-        rows = rows.select(
+        rows = raw.select(
             F.col("id").cast("string").alias("object_id"),
             F.col("event_ts").alias("loaded_at"),
             F.sha2(F.concat_ws("\u001f", F.col("id").cast("string"), F.col("event_ts").cast("string"), "event_type", "event_value"), 256).alias("row_hash"),
-            doc.alias("doc"),
+            J.parse("event_value").alias("doc"),
         )
     elif table == config.BONUS_USERS:
-        rows = raw.dropDuplicates().select(
+        rows = raw.select(
             F.col("id").cast("string").alias("object_id"),
             F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
             F.sha2(F.concat_ws("\u001f", F.col("id").cast("string"), "order_user_id"), 256).alias("row_hash"),
-            F.lit(None).cast("variant").alias("doc"),
         )
-        return rows.select("object_id", "loaded_at", "row_hash", F.array().cast("array<string>").alias("reasons"))
+        rows = rows.withColumn("reasons", F.array().cast("array<string>"))
+        return _first_per_hash(rows)
     else:
-        rows = raw.dropDuplicates(["object_id", "object_value", "loaded_at"]).select(
+        rows = raw.select(
             "object_id",
             "loaded_at",
             F.sha2(F.concat_ws("\u001f", "object_id", "object_value", F.col("loaded_at").cast("string")), 256).alias("row_hash"),
             J.parse("object_value").alias("doc"),
         )
     doc = F.col("doc")
-    invalid = doc.isNull()
-    reasons = F.when(invalid, F.array(F.lit("invalid_json"))).otherwise(
+    reasons = F.when(doc.isNull(), F.array(F.lit("invalid_json"))).otherwise(
         _reason_array(_rules(table, doc, F.col("object_id")))
     )
-    return rows.select("object_id", "loaded_at", "row_hash", reasons.alias("reasons"))
+    return _first_per_hash(rows.select("object_id", "loaded_at", "row_hash", reasons.alias("reasons")))
+
+
+def _first_per_hash(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("row_hash").agg(
+        F.first("object_id").alias("object_id"),
+        F.first("loaded_at").alias("loaded_at"),
+        F.first("reasons").alias("reasons"),
+    ).select("object_id", "loaded_at", "row_hash", "reasons")
 
 
 CHECKED_TABLES = (*config.DOCUMENT_TABLES, config.BONUS_EVENTS, config.BONUS_USERS)
