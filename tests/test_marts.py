@@ -1,4 +1,7 @@
-"""Worked settlement and ledger cases, in both the corrected and the historical mode."""
+"""Worked settlement and ledger cases, in both the corrected and the historical mode.
+
+Every user, restaurant, order, courier and delivery here is made up for the tests.
+"""
 
 from __future__ import annotations
 
