@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontamination, exact_dedup, packing, quality, simhash, token_counts, token_files, toxicity
+from tiffin.llm import decontamination, exact_dedup, packing, quality, repeats, simhash, token_counts, token_files, toxicity
 from tiffin.llm.columns import fold, table
 from tiffin.llm.encoding import TokenizerFile
 from tiffin.session import checkpoint_dir
@@ -77,3 +77,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, table(spark, folder, "labels"), use=~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte passages that occur earlier."""
+    left = repeats.remove_repeats(table(spark, folder, "documents"))
+    n_bytes = (F.octet_length("kept") + F.col("n_removed")).cast("long")
+    return left.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
