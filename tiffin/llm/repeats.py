@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.columns import plain, stored_table
@@ -29,17 +29,18 @@ from tiffin.llm.words import Text, blocks, mixed, powers
 
 LENGTH = 100
 GRAM = 32
-SEARCHED = 1 << 20  # bytes of surroundings searched together
+SEARCHED = 1 << 18  # bytes of surroundings searched together
+SCANNED = 1 << 17  # bytes of text hashed together, few enough for a processor cache
 SEPARATOR = 0xFF  # never part of UTF-8
-ANCHOR_SLOTS = 1 << 21
+ANCHOR_SLOTS = 1 << 19
 
 
 def _anchors(text: Text, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """``hash, first, last, document``: runs of passages (by first byte) that share an anchor."""
+    """Runs of passages that share an anchor: ``anchor, content`` (hashes), ``start, stop, document``."""
     n, none = len(text.data), np.empty(0, np.int64)
     sizes = np.diff(text.offsets)
     if not len(sizes) or sizes.max() < length:
-        return none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     up, down = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((text.data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
@@ -57,14 +58,24 @@ def _anchors(text: Text, length: int, gram: int) -> tuple[np.ndarray, ...]:
     passage = np.arange(len(doc)) + np.repeat(text.offsets[:-1] - np.cumsum(whole) + whole, whole)
     place = places[passage]
     new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (doc[1:] != doc[:-1])]))
-    last = np.append(new[1:], len(doc)) - 1
-    return grams[place[new]], passage[new], passage[last], doc[new]
+    start, stop = passage[new], passage[np.append(new[1:], len(doc)) - 1] + length
+    return grams[place[new]], mixed((sums[stop] - sums[start]) * down[start]), start, stop, doc[new]
+
+
+def _key(content: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A number for one occurrence of some content; _key_column gives the same one."""
+    return content ^ start.astype(np.uint64) ^ (row.astype(np.uint64) << np.uint64(12)) ^ (row.astype(np.uint64) >> np.uint64(26))
+
+
+def _key_column() -> Column:
+    row = F.col("row_id")
+    return F.col("content").bitwiseXOR(F.col("start")).bitwiseXOR(F.shiftleft(row, 12)).bitwiseXOR(F.shiftrightunsigned(row, 26))
 
 
 def _anchor_counts(length: int, gram: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in blocks(batch.column(0)):
+            for text in blocks(batch.column(0), SCANNED):
                 values, n = np.unique(_anchors(text, length, gram)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n, pa.int64())], ["anchor", "n"])
 
@@ -72,23 +83,41 @@ def _anchor_counts(length: int, gram: int) -> Callable:
 
 
 def _surroundings(bits: np.ndarray, length: int, gram: int) -> Callable:
-    """The bytes around every anchor that the filter lets through."""
+    """Where the surroundings are of every anchor that the filter lets through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in blocks(batch.column(2)):
-                anchor, first, last, doc = _anchors(text, length, gram)
-                repeated = may_hold(bits, anchor)
-                anchor, first, last, doc = (x[repeated] for x in (anchor, first, last, doc))
+            for text in blocks(batch.column(2), SCANNED):
+                found = _anchors(text, length, gram)
+                anchor, content, start, stop, doc = (x[may_hold(bits, found[0])] for x in found)
+                rows, begins = pa.array(doc + text.first), text.offsets[doc]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch.column(0).take(rows),
+                     batch.column(1).take(rows), pa.array(start - begins), pa.array(stop - begins)],
+                    ["anchor", "content", "rank", "row_id", "start", "stop"],
+                )
+
+    return run
+
+
+def _contents(bits: np.ndarray, length: int, gram: int) -> Callable:
+    """The bytes of those surroundings that the filter lets through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(1).to_numpy()
+            for text in blocks(batch.column(2), SCANNED):
+                anchor, content, start, stop, doc = _anchors(text, length, gram)
+                begins = text.offsets[doc]
+                chosen = may_hold(bits, _key(content, ids[doc + text.first], start - begins))
+                anchor, start, stop, doc, begins = (x[chosen] for x in (anchor, start, stop, doc, begins))
                 raw, rows = text.data.tobytes(), pa.array(doc + text.first)
-                for at in range(0, len(doc), 20_000):
-                    part = slice(at, at + 20_000)
-                    content = [raw[a : b + length] for a, b in zip(first[part].tolist(), last[part].tolist(), strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor[part].view(np.int64)), pa.array(content, pa.binary()), batch.column(0).take(rows[part]),
-                         batch.column(1).take(rows[part]), pa.array(first[part] - text.offsets[doc[part]])],
-                        ["anchor", "content", "doc_id", "row_id", "start"],
-                    )
+                spans = [raw[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor.view(np.int64)), pa.array(spans, pa.binary()), batch.column(0).take(rows),
+                     batch.column(1).take(rows), pa.array(start - begins)],
+                    ["anchor", "content", "rank", "row_id", "start"],
+                )
 
     return run
 
@@ -134,7 +163,7 @@ def common_passages(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _search(length: int) -> Callable:
-    """Spans of first occurrences that other surroundings of the same anchor hold earlier; rows come sorted by anchor."""
+    """Spans that other surroundings of the same anchor hold earlier; rows come sorted by anchor."""
 
     def spans(rows: pa.Table) -> pa.RecordBatch:
         column = lambda name: rows.column(name).to_numpy()
@@ -172,8 +201,8 @@ def _search(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                held.append(batch.slice(at, 2000))
+            for at in range(0, batch.num_rows, 500):
+                held.append(batch.slice(at, 500))
                 if sum(b.column("content").nbytes for b in held) < SEARCHED:
                     continue
                 rows = pa.Table.from_batches(held)
@@ -226,18 +255,23 @@ def remove_repeats(
     repeated = counts.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     bits = bit_filter(repeated, "anchor", ANCHOR_SLOTS)
 
-    around = stored_table(
-        docs.select(F.col(doc_id).cast("long").alias("doc_id"), row, content).mapInArrow(
-            _surroundings(bits, length, gram), "anchor long, content binary, doc_id long, row_id long, start long"
-        ).withColumn("same", F.xxhash64("content")).withColumn("rank", F.coalesce("doc_id", F.lit(-(1 << 63)))).drop("doc_id")
-    )
+    ranked = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("rank"), row, content)
+    around = stored_table(ranked.mapInArrow(
+        _surroundings(bits, length, gram), "anchor long, content long, rank long, row_id long, start long, stop long"
+    ))
+    # Equal surroundings: whatever was there before goes whole.
     place = F.struct("rank", "row_id", "start")
-    first = around.groupBy("anchor", "same").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    # Whatever was there before goes whole; what is there for the first time is compared with other surroundings.
-    marked = around.join(first, ["anchor", "same"])
-    again = marked.where(place != F.col("first")).select("row_id", "start", (F.col("start") + F.octet_length("content")).alias("stop"))
-    new = marked.where(place == F.col("first")).select("anchor", "content", "rank", "row_id", "start")
-    shared = new.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "row_id long, start long, stop long")
+    first = stored_table(around.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    copied = first.where("n > 1").select("anchor", "content", "first")
+    again = around.join(copied, ["anchor", "content"]).where(place != F.col("first")).select("row_id", "start", "stop")
+    # Different surroundings of one anchor: search the first of each.
+    several = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    searched = first.join(several, "anchor", "left_semi").select("content", "first.row_id", "first.start").select(_key_column().alias("key"))
+    shared = (
+        ranked.mapInArrow(_contents(bit_filter(searched, "key", ANCHOR_SLOTS), length, gram),
+                          "anchor long, content binary, rank long, row_id long, start long")
+        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search(length), "row_id long, start long, stop long")
+    )
 
     spans = again.union(shared).groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     whole = docs.select(F.col(doc_id).alias("doc_id"), row, content.alias("_text")).join(spans, "row_id", "left")

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20  # bytes of text looked at together; a longer document is taken alone
+BLOCK = 1 << 18  # bytes of text looked at together; a longer document is taken alone
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 IN_WORD = np.zeros(256, bool)
