@@ -42,5 +42,5 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stored_table(df: DataFrame) -> DataFrame:
     """Compute once into a compressed table of its own in the shared checkpoint folder."""
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

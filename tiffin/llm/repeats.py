@@ -260,10 +260,14 @@ def remove_repeats(
         _surroundings(bits, length, gram), "anchor long, content long, rank long, row_id long, start long, stop long"
     ))
     # Equal surroundings: whatever was there before goes whole.
-    place = F.struct("rank", "row_id", "start")
-    first = stored_table(around.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")))
-    copied = first.where("n > 1").select("anchor", "content", "first")
-    again = around.join(copied, ["anchor", "content"]).where(place != F.col("first")).select("row_id", "start", "stop")
+    first = stored_table(
+        around.groupBy("anchor", "content").agg(F.min(F.struct("rank", "row_id", "start")).alias("first"), F.count("*").alias("n"))
+    )
+    copied = first.where("n > 1").select("anchor", "content", F.col("first.row_id").alias("_row"), F.col("first.start").alias("_start"))
+    again = (
+        around.drop("rank").join(copied, ["anchor", "content"])
+        .where("row_id != _row or start != _start").select("row_id", "start", "stop")
+    )
     # Different surroundings of one anchor: search the first of each.
     several = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     searched = first.join(several, "anchor", "left_semi").select("content", "first.row_id", "first.start").select(_key_column().alias("key"))
