@@ -17,10 +17,13 @@ from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
+
 # Pre-tokenizer pattern that keeps letters, digits and symbols and drops white space.
 WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-MAX_PIECES = 400_000
+WHITE = re.compile(r"\s")
+MAX_PIECES = 800_000  # remembered by a worker, some 150 MB; the first ones met are the most frequent
 TEXTS_AT_ONCE = 200
 
 
@@ -83,6 +86,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(file.content.decode())
         self.cuts = certain_cuts(json.loads(file.content))
         self.known: dict[str, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        # Byte-level vocabularies write a space as this letter.
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
 
     def pieces(self, text: str) -> list[str]:
         if self.cuts == "space led":
@@ -100,6 +106,25 @@ class Encoder:
             return piece
         return piece[1:] if piece[:1] == " " else " " + piece
 
+    def encoded(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces not met before.
+
+        Where pieces begin with a space and hold no other white space, they are
+        encoded as one text; a token that begins with a space begins a piece.
+        """
+        found: dict[str, bytes] = {}
+        if self.cuts == "space led":
+            plain = [p for p in pieces if not WHITE.search(p)]
+            ids = self.tokenizer.encode_batch_fast(["".join([f" {p}" for p in plain])], add_special_tokens=False)[0].ids
+            begins = np.flatnonzero(self.begins[ids]).tolist()
+            if plain and len(begins) == len(plain):
+                raw = array("I", ids).tobytes()
+                found = {p: raw[4 * a : 4 * b] for p, a, b in zip(plain, begins, [*begins[1:], len(ids)], strict=True)}
+                pieces = [p for p in pieces if p not in found]
+        encoded = self.tokenizer.encode_batch_fast([self.source(p) for p in pieces], add_special_tokens=False)
+        found.update((p, array("I", e.ids).tobytes()) for p, e in zip(pieces, encoded, strict=True))
+        return found
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         out: list[bytes] = []
@@ -108,8 +133,6 @@ class Encoder:
         return out
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
         known, rows, gaps, new = self.known, [], [], {}
         for text in texts:
             pieces = self.pieces(text)
@@ -120,11 +143,8 @@ class Encoder:
                         new[pieces[i]] = None
                         gaps.append((ids, i, pieces[i]))
             rows.append(ids)
-        names = list(new)
-        encoded = self.tokenizer.encode_batch_fast([self.source(p) for p in names], add_special_tokens=False)
-        for name, e in zip(names, encoded, strict=True):
-            new[name] = array("I", e.ids).tobytes()
-        if self.cuts != "none":
+        new = self.encoded(list(new))
+        if self.cuts != "none" and len(known) < MAX_PIECES:
             known.update(new)
         for ids, i, piece in gaps:
             ids[i] = new[piece]
