@@ -56,17 +56,42 @@ def _term_sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each text, and after swapping those of the texts that name a group."""
+    kind = pa.list_(pa.int32())
     for batch in batches:
         texts = batch.column(0).to_pylist()
-        others = pa.array([swapped(t) for t in texts], pa.binary())
-        names = pa.array([a != b for a, b in zip(texts, others.to_pylist(), strict=True)])
-        kind = pa.list_(pa.int32())
+        others = [swapped(t) for t in texts]
+        named = [a != b for a, b in zip(texts, others, strict=True)]
+        changed = iter(_term_sets(pa.array([o for o, n in zip(others, named, strict=True) if n], pa.binary())))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(_term_sets(batch.column(0)), kind), pa.array(_term_sets(others), kind), names, batch.column(1)],
-            ["terms", "swapped", "named", "label"],
+            [pa.array(_term_sets(batch.column(0)), kind), pa.array([next(changed) if n else None for n in named], kind), batch.column(1)],
+            ["terms", "swapped", "label"],
         )
 
 
+@dataclass(frozen=True)
+class TermSets:
+    """Sets of terms, one after another."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.ChunkedArray) -> TermSets:
+        column = column.combine_chunks()
+        return cls(column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(np.int64))
+
+    def table(self, chosen: np.ndarray) -> np.ndarray:
+        """A row per set, a column per chosen term, 1 where the set has it."""
+        place = np.full(1 << TERM_BITS, -1, np.int32)
+        place[chosen] = np.arange(len(chosen))
+        column = place[self.terms]
+        row = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        out = np.zeros((len(self.sizes), len(chosen)), np.float32)
+        out[row[column >= 0], column[column >= 0]] = 1
+        return out
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     weights: np.ndarray  # one per term, most of them zero
@@ -84,39 +109,29 @@ class ToxicityModel:
         return logistic(np.concatenate(found) + self.bias)
 
 
-def _table(sets: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
-    """A row per text, a column per chosen term, 1 where the text has it."""
-    place = np.full(1 << TERM_BITS, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    out = np.zeros((len(sets), len(chosen)), np.float32)
-    for row, found in zip(out, sets, strict=True):
-        at = place[found]
-        row[at[at >= 0]] = 1
-    return out
-
-
 def fit(
-    sets: list[np.ndarray], toxic: np.ndarray, named: np.ndarray, others: list[np.ndarray],
+    sets: TermSets, toxic: np.ndarray, named: np.ndarray, others: TermSets,
     penalty: float = SWAP_PENALTY, max_terms: int = MAX_TERMS, steps: int = STEPS,
 ) -> ToxicityModel:
     """Logistic regression on the terms tied to either class, with a price on score changes under swaps.
 
-    ``others`` are the term sets after swapping for the texts where ``named``.
-    Without texts of both kinds every text scores 1 if there are toxic ones,
-    else 0.
+    ``others`` are the sets after swapping of the texts where ``named``, in
+    order. Without texts of both kinds every text scores 1 if there are toxic
+    ones, else 0.
     """
     weights = np.zeros(1 << TERM_BITS, np.float32)
     n1, n0 = int(toxic.sum()), int((~toxic).sum())
     if not n1 or not n0:
         return ToxicityModel(weights, 40.0 if n1 else -40.0)
-    of_class = [np.bincount(np.concatenate([s for s, t in zip(sets, toxic, strict=True) if t == k]), minlength=len(weights)) for k in (True, False)]
+    in_toxic = np.repeat(toxic, sets.sizes)
+    of_class = [np.bincount(sets.terms[in_toxic == k], minlength=len(weights)) for k in (True, False)]
     share = (of_class[0] + of_class[1] + 1) / (n1 + n0)
     tie = np.abs((of_class[0] + 0.5) / (n1 + 1) - (of_class[1] + 0.5) / (n0 + 1)) / np.sqrt(share * (1 / n1 + 1 / n0))
     strongest = np.argsort(-tie, kind="stable")[:max_terms]
     chosen = strongest[tie[strongest] > ASSOCIATION]
-    x, change = _table(sets, chosen), np.zeros((1, len(chosen)), np.float32)
+    x, change = sets.table(chosen), np.zeros((1, len(chosen)), np.float32)
     if named.any():
-        change = x[named] - _table([o for o, n in zip(others, named, strict=True) if n], chosen)
+        change = x[named] - others.table(chosen)
     w, bias, step = np.zeros(len(chosen), np.float32), float(np.log(n1 / n0)), np.zeros(len(chosen), np.float32)
     bias_step = 0.0
     size = 1.0 / (0.25 * float((x.sum(axis=1) ** 2).mean() + 1) ** 0.5 + penalty * float((change**2).sum(axis=1).mean()))
@@ -133,11 +148,9 @@ def learn_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", use: Column | None = None, limit: int = EXAMPLES
 ) -> ToxicityModel:
     """Fit on at most ``limit`` labelled documents; label 1 is toxic."""
-    rows = examples(docs, labels, label, use, limit).mapInArrow(
-        _example_rows, "terms array<int>, swapped array<int>, named boolean, label int"
-    ).toPandas()
-    column = lambda name: [np.asarray(x, np.int32) for x in rows[name]]
-    return fit(column("terms"), rows["label"].to_numpy() == 1, rows["named"].to_numpy(bool), column("swapped"))
+    rows = examples(docs, labels, label, use, limit).mapInArrow(_example_rows, "terms array<int>, swapped array<int>, label int").toArrow()
+    named = rows["swapped"].is_valid()
+    return fit(TermSets.of(rows["terms"]), rows["label"].to_numpy() == 1, named.to_numpy(), TermSets.of(rows["swapped"].filter(named)))
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
