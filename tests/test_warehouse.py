@@ -6,6 +6,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 import oracle
 from tiffin import config
@@ -62,3 +63,22 @@ def test_late_rows_restate_their_period(spark, small, scratch):
     wh.load(late)
     assert same(wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS), Q.settlement_report(spark, small))
     assert same(wh.table("courier_ledger").select(*marts.LEDGER_COLUMNS), Q.courier_ledger(spark, small))
+
+
+def test_a_stopped_load_can_be_repeated(spark, odd, scratch, monkeypatch):
+    landing, root = Landing.from_dir(spark, odd), os.path.join(scratch, "wh")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_cursors", stop)  # all tables are written, nothing is committed
+        with pytest.raises(RuntimeError, match="stopped"):
+            Warehouse(spark, root).load(landing)
+    wh = Warehouse(spark, root)
+    wh.load(landing)
+    assert same(wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS), Q.settlement_report(spark, odd))
+    rejected = wh.table("quarantine").count()
+    again = Warehouse(spark, root)
+    again.load(landing, layers=("stage",))
+    assert again.table("quarantine").count() == rejected > 0

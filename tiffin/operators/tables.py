@@ -16,6 +16,7 @@ partitions stay behind; they belong to earlier commits.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ class TableStore:
         if not dirs:
             return
         latest = dirs[-1]
-        self.run = int(latest.rsplit("run-", 1)[1])
+        self.run = int(latest.rsplit("run-", 1)[1].split("-")[0])
         rows = self.spark.read.parquet(latest).collect()
         for r in rows:
             settings = json.loads(r["workflow_settings"])
@@ -84,7 +85,11 @@ class TableStore:
         df = self.spark.createDataFrame(
             [(i + 1, k, v) for i, (k, v) in enumerate(rows)], "id BIGINT, workflow_key STRING, workflow_settings STRING"
         )
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{SETTINGS}/run-{self.run:06d}")
+        df.coalesce(1).write.parquet(f"{self.root}/{SETTINGS}/{self._attempt()}")
+
+    def _attempt(self) -> str:
+        """A folder name no other attempt at this run uses, so one that stopped part-way is in nobody's way."""
+        return f"run-{self.run:06d}-{uuid.uuid4().hex}"
 
     def begin(self) -> None:
         """Start a new run: later writes go to folders of this run."""
@@ -116,11 +121,11 @@ class TableStore:
         being replaced (None: all of them); one that ``rows`` leaves empty is
         dropped from the table.
         """
-        path = f"{self.root}/{name}/run-{self.run:06d}"
+        path = f"{self.root}/{name}/{self._attempt()}"
         # Rebalancing by the partition column lets adaptive execution pack
         # small partitions into few files and split large ones across tasks.
         rows = rows.hint("rebalance", PART)
-        rows.write.mode("errorifexists").partitionBy(PART).parquet(path)
+        rows.write.partitionBy(PART).parquet(path)
         written = {d.rsplit(f"{PART}=", 1)[1]: d for d in list_dirs(self.spark, path) if f"{PART}=" in d}
         prior = self.tables.get(name, {}) if parts is not None else {}
         old = dict(prior.get("parts", {}))

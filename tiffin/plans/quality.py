@@ -54,8 +54,12 @@ def _field_text(doc: Column, path: str) -> Column:
     return J.get(doc, path, "string")
 
 
+# Spark's own casts also take a type letter, as in 450d.
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _bad_text(text: Column) -> Column:
-    return text.isNotNull() & text.try_cast("double").isNull()
+    return text.isNotNull() & ~text.rlike(_NUMBER_TEXT)
 
 
 def _negative_text(text: Column) -> Column:
@@ -205,7 +209,8 @@ def check_rows(landing: Landing, strict: bool = False) -> DataFrame:
     out = reduce(DataFrame.unionByName, parts)
     if strict:
         fail = F.raise_error(F.concat(F.lit("rejected row in "), F.col("table_name"), F.lit(": "), F.col("object_id")))
-        out = out.withColumn("reasons", F.when(F.size("reasons") > 0, fail).otherwise(F.col("reasons")))
+        # In a filter every action evaluates it, a count too.
+        out = out.where(F.when(F.size("reasons") > 0, fail.cast("boolean")).otherwise(True))
     return out
 
 

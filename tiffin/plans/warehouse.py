@@ -223,6 +223,10 @@ class Warehouse:
             rows = quarantined[0]
             for q in quarantined[1:]:
                 rows = rows.unionByName(q)
+            old = self.table("quarantine")
+            if old is not None:  # a repeated batch brings the same rows again
+                same = [rows[c].eqNullSafe(old[c]) for c in ("table_name", "object_id", "object_value", "loaded_at")]
+                rows = rows.join(old, same, "left_anti")
             self._append("quarantine", rows)
         return touched
 

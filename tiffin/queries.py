@@ -351,7 +351,7 @@ def mart_layer_run(spark: SparkSession, landing_dir: str, since=config.DEFAULT_S
 def warehouse_incremental_batches(
     spark: SparkSession,
     landing_dir: str,
-    grain: str = "year",
+    grain: str = "day",
     since=config.DEFAULT_SINCE,
     root: str | None = None,
 ) -> DataFrame:
@@ -371,6 +371,11 @@ def warehouse_incremental_batches(
     return wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS)
 
 
+def warehouse_yearly_backfill(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
+    """Backfill year by year, which suits long histories; the final settlement report."""
+    return warehouse_incremental_batches(spark, landing_dir, "year", since, root)
+
+
 def arrival_batches(landing: Landing, grain: str = "day"):
     """(batch, batch_end) per arrival period holding rows, in ascending order.
 
