@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 import textwrap
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from tiffin.sources import paged_api
 
@@ -48,7 +51,9 @@ def test_slices_read_everything_once(spark, scratch):
     couriers = (
         spark.read.format("paged_api")
         .option("entity", "couriers").option("fetch", "made_up_service:fetch")
-        .option("span", "10").option("slices", "3").option("limit", "4").load()
+        .option("slices", "3").option("limit", "4").load()
     )
-    docs = [json.loads(r.object_value) for r in couriers.collect()]
+    rows = couriers.withColumn("task", F.spark_partition_id()).collect()
+    docs = [json.loads(r.object_value) for r in rows]
     assert sorted(d["_id"] for d in docs) == [f"c{i:03d}" for i in range(61)]
+    assert max(Counter(r.task for r in rows).values()) <= 61 / 3 + 4  # no task reads over a page more than its share

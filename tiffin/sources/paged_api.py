@@ -8,8 +8,8 @@ their own:
 
 - deliveries: the [from, to) delivery-time range is cut into equal time
   slices, each paged from offset 0 until a short page;
-- couriers (no time field): the offset range is cut into spans of
-  ``span`` rows; the last span reads on until a short page.
+- couriers (no time field): the tasks take turns, so task i of n reads the
+  pages i, i + n, i + 2n and so on until a short page.
 
 The HTTP call itself is injected as ``fetch``: "module:function", a function
 ``fetch(params) -> list[dict]`` importable on the executors (ship it with
@@ -32,10 +32,10 @@ SCHEMA = "entity STRING, object_id STRING, object_value STRING, loaded_at TIMEST
 
 @dataclass
 class Slice(InputPartition):
-    start: str | None  # time slice bounds, or None for offset spans
+    start: str | None  # time slice bounds, or None where tasks take turns
     end: str | None
     offset: int
-    span: int | None  # rows in an offset span; None reads until a short page
+    step: int  # from the offset of one page to that of the next
 
 
 class PagedApiSource(DataSource):
@@ -64,7 +64,6 @@ class PagedApiReader(DataSourceReader):
         self.time_from = options.get("from")
         self.time_to = options.get("to")
         self.offset = int(options.get("offset", "0"))
-        self.span = int(options.get("span", "1000"))
         self.loaded_at = options.get("loaded_at")
         # Options named "param.<name>" are passed to fetch as extra request
         # parameters (base URL, credentials reference, and the like).
@@ -77,11 +76,10 @@ class PagedApiReader(DataSourceReader):
             step = (end - start) / self.slices
             bounds = [start + step * i for i in range(self.slices)] + [end]
             return [
-                Slice(bounds[i].isoformat(sep=" "), bounds[i + 1].isoformat(sep=" "), 0, None)
+                Slice(bounds[i].isoformat(sep=" "), bounds[i + 1].isoformat(sep=" "), 0, self.limit)
                 for i in range(self.slices)
             ]
-        spans = [Slice(None, None, self.offset + i * self.span, self.span) for i in range(self.slices - 1)]
-        return spans + [Slice(None, None, self.offset + (self.slices - 1) * self.span, None)]
+        return [Slice(None, None, self.offset + i * self.limit, self.slices * self.limit) for i in range(self.slices)]
 
     def read(self, partition: Slice):
         module, func = self.fetch_name.split(":")
@@ -89,26 +87,24 @@ class PagedApiReader(DataSourceReader):
         loaded_at = (
             dt.datetime.fromisoformat(self.loaded_at) if self.loaded_at else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         )
-        offset, read = partition.offset, 0
-        while partition.span is None or read < partition.span:
-            limit = self.limit if partition.span is None else min(self.limit, partition.span - read)
+        offset = partition.offset
+        while True:
             params = {
                 **self.extra,
                 "entity": self.entity,
                 "sort_field": self.sort_field,
                 "sort_direction": self.sort_direction,
                 "offset": offset,
-                "limit": limit,
+                "limit": self.limit,
             }
             if partition.start is not None:
                 params["from"], params["to"] = partition.start, partition.end
             page = fetch(params)
             for doc in page:
                 yield (self.entity, str(doc.get(self.key)), json.dumps(doc, ensure_ascii=False), loaded_at)
-            offset += len(page)
-            read += len(page)
-            if len(page) < limit:
+            if len(page) < self.limit:
                 break
+            offset += partition.step
 
 
 def register(spark) -> None:
