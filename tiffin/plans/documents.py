@@ -190,6 +190,7 @@ def bonus_transactions(events: DataFrame) -> DataFrame:
         "id",
         "event_ts",
         J.get("body", "$.user_id", "bigint").alias("user_id"),
+        J.get_id("body", "$.user_id").alias("user_key"),
         J.get_id("body", "$.order_id").alias("order_id"),
         J.get_time("body", "$.order_date").alias("order_date"),
         payments.alias("payments"),

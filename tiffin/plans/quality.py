@@ -256,7 +256,7 @@ def check_references(landing: Landing) -> DataFrame:
     courier_keys = D.valid_versions(landing[config.COURIERS]).select(F.col("object_id").alias("_k")).distinct()
     order_keys = orders.select(F.col("object_id").alias("_k"))
     bonus_users = landing[config.BONUS_USERS]
-    bonus_ids = bonus_users.select(F.col("id").alias("_k")).distinct()
+    bonus_ids = bonus_users.select(F.col("id").cast("string").alias("_k")).distinct()
     events = D.bonus_transactions(landing[config.BONUS_EVENTS])
 
     def orphans(child: DataFrame, child_key: Column, ref: Column, parents: DataFrame, name: str) -> DataFrame:
@@ -270,7 +270,7 @@ def check_references(landing: Landing) -> DataFrame:
         orphans(deliveries, F.col("object_id"), F.col("order_id"), order_keys, "delivery_order"),
         orphans(deliveries, F.col("object_id"), F.col("courier_id"), courier_keys, "delivery_courier"),
         orphans(events, F.col("id").cast("string"), F.col("order_id"), order_keys, "bonus_order"),
-        orphans(events, F.col("id").cast("string"), F.col("user_id"), bonus_ids, "bonus_user"),
+        orphans(events, F.col("id").cast("string"), F.col("user_key"), bonus_ids, "bonus_user"),
         orphans(bonus_users, F.col("id").cast("string"), F.col("order_user_id"), user_keys, "bonus_account"),
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
