@@ -82,3 +82,25 @@ def test_a_stopped_load_can_be_repeated(spark, odd, scratch, monkeypatch):
     again = Warehouse(spark, root)
     again.load(landing, layers=("stage",))
     assert again.table("quarantine").count() == rejected > 0
+
+
+def test_layers_run_on_their_own_from_their_cursors(spark, odd, scratch):
+    root, landing = os.path.join(scratch, "wh"), Landing.from_dir(spark, odd)
+    early, late = (landing.where_arrival(lambda c, k=k: (c < "2023-01-01") == k) for k in (True, False))
+    Warehouse(spark, root).load(early, layers=("stage",))
+    assert Warehouse(spark, root).run("detail")
+    Warehouse(spark, root).load(late, layers=("stage",))
+    assert Warehouse(spark, root).run("detail")  # the marts have two runs to catch up with
+    assert Warehouse(spark, root).run("marts")
+    wh = Warehouse(spark, root)
+    for name in DETAIL_TABLES:
+        ref = getattr(Q, name)(spark, odd)
+        assert same(wh.table(name).select(*ref.columns), ref), name
+    assert same(wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS), Q.settlement_report(spark, odd))
+    assert same(wh.table("courier_ledger").select(*marts.LEDGER_COLUMNS), Q.courier_ledger(spark, odd))
+    largest = landing[config.BONUS_EVENTS].agg({"id": "max"}).first()[0]
+    assert wh.store.cursors[f"{config.BONUS_EVENTS}_load"]["last_id"] == largest
+
+    tables = dict(wh.store.tables)
+    assert not wh.run("detail", "marts")  # nothing new, nothing written
+    assert Warehouse(spark, root).store.tables == tables

@@ -16,6 +16,10 @@ at once for a first load):
 3. The marts restate every settlement day and ledger month that a changed
    fact row enters or leaves, including months of a renamed courier.
 
+Each layer can also run on its own. Staging keeps what it receives by run, and
+the detail layer keeps the periods it changed by run; a layer starts after the
+run that its tables' cursors name, and does nothing when nothing came since.
+
 Every table is rewritten partition by partition (see ``TableStore``) and
 all cursors are committed after the data. Per-key work runs on Spark; the
 driver only sees partition numbers and one-row cursor values.
@@ -25,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +39,7 @@ from tiffin.operators.tables import PART, TableStore
 from tiffin.plans import documents as D
 from tiffin.plans import marts, staging
 from tiffin.plans.model import DetailModel
-from tiffin.sources.landing import Landing
+from tiffin.sources.landing import ARRIVAL, Landing
 
 DETAIL_TABLES = (
     "dim_users",
@@ -49,6 +54,9 @@ DETAIL_TABLES = (
     "fact_product_sales",
 )
 MART_TABLES = ("settlement_report", "courier_ledger")
+EVENT_ORDERS = "event_orders"  # orders that newly staged bonus events refer to, by run
+MENUS = "menus"  # products that restaurants ever listed, by run
+CHANGED_PERIODS = "changed_periods"  # days and courier months whose detail rows changed, by run
 STAGED = {
     config.ORDER_USERS: "stage_order_users",
     config.RESTAURANTS: "stage_restaurants",
@@ -175,9 +183,8 @@ class Warehouse:
             self._new[name] = self.store.write(name, rows, [])
 
     # ------------------------------------------------------------ staging
-    def _stage(self, batch: Landing) -> dict[str, DataFrame]:
-        """Stage one batch; returns the keys it touched per landing table."""
-        touched: dict[str, DataFrame] = {}
+    def _stage(self, batch: Landing) -> None:
+        """Stage one batch."""
         quarantined = []
         for table in config.DOCUMENT_TABLES:
             if table not in batch:
@@ -195,8 +202,7 @@ class Warehouse:
             if old is not None:
                 valid = valid.join(old, ["object_id", "object_value", "loaded_at"], "left_anti")
             self._append(hist_name, valid)
-            keys = self._this_run(hist_name).select("object_id").distinct()
-            touched[table] = keys
+            keys = self._received(hist_name, self.store.run - 1).select("object_id").distinct()
             history = self.table(hist_name).join(keys, "object_id", "left_semi")
             self._merge(STAGED[table], staging.stage_documents(history), keys)
         if config.BONUS_EVENTS in batch:
@@ -210,9 +216,9 @@ class Warehouse:
             ))
             self._merge("stage_bonus_events", ev, ev.select("id"))
             new_events = self.table("stage_bonus_events").join(ev.select("id"), "id", "left_semi")
-            touched[config.BONUS_EVENTS] = new_events.select(F.col("order_id").alias("object_id")).where(
+            self._append(EVENT_ORDERS, new_events.select(F.col("order_id").alias("object_id")).where(
                 F.col("object_id").isNotNull()
-            ).distinct()
+            ).distinct())
         if config.BONUS_USERS in batch:
             users = batch[config.BONUS_USERS].dropDuplicates(["id"])
             self._merge("stage_bonus_users", users, users.select("id"))
@@ -228,13 +234,24 @@ class Warehouse:
                 same = [rows[c].eqNullSafe(old[c]) for c in ("table_name", "object_id", "object_value", "loaded_at")]
                 rows = rows.join(old, same, "left_anti")
             self._append("quarantine", rows)
-        return touched
 
-    def _this_run(self, name: str) -> DataFrame:
-        """Rows an append-only table received in the current run."""
-        meta = self._new[name]
-        run = str(self.store.run)
-        return self.store.read(name, {**meta, "parts": {k: v for k, v in meta["parts"].items() if k == run}})
+    def _runs(self, name: str, after: int) -> dict[str, str]:
+        """Folders of an append-only table that were written after a run."""
+        meta = self._new.get(name) or self.store.tables.get(name, {"parts": {}})
+        return {run: path for run, path in meta["parts"].items() if int(run) > after}
+
+    def _received(self, name: str, after: int) -> DataFrame | None:
+        """Rows an append-only table received after a run; None if there is no such table."""
+        meta = self._new.get(name) or self.store.tables.get(name)
+        return meta and self.store.read(name, {**meta, "parts": self._runs(name, after)})
+
+    def _loaded_to(self, tables: tuple[str, ...]) -> int:
+        """The last run whose rows all these tables hold."""
+        return min(self.store.cursors.get(name, {}).get("last_run", 0) for name in tables)
+
+    def _reached(self, tables: tuple[str, ...]) -> dict[str, dict]:
+        """Cursors of tables that hold everything up to this run."""
+        return {name: {"last_run": self.store.run} for name in tables}
 
     # ------------------------------------------------------------- detail
     def _history(self, table: str, keys: DataFrame) -> DataFrame:
@@ -246,8 +263,14 @@ class Warehouse:
     def _empty_keys(self) -> DataFrame:
         return self.spark.createDataFrame([], "object_id STRING")
 
-    def _detail(self, touched: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Re-derive detail rows of touched keys; returns what the marts must restate."""
+    def _detail(self) -> dict[str, dict]:
+        """Re-derive the detail rows of keys staged since the last detail run; returns the new cursors."""
+        after = self._loaded_to(DETAIL_TABLES)
+        sources = {table: f"history_{table}" for table in config.DOCUMENT_TABLES} | {config.BONUS_EVENTS: EVENT_ORDERS}
+        if after and not any(self._runs(name, after) for name in sources.values()):
+            return {}
+        received = {table: self._received(name, after) for table, name in sources.items()}
+        touched = {table: rows.select("object_id").distinct() for table, rows in received.items() if rows is not None}
         none = self._empty_keys()
         t_users = touched.get(config.ORDER_USERS, none)
         t_couriers = touched.get(config.COURIERS, none)
@@ -265,15 +288,15 @@ class Warehouse:
                              since=self.since, materialize=False)
         rest_keys = t_rest.select(F.col("object_id").alias("restaurant_id"))
         self._merge("dim_restaurants", m_rest.dim_restaurants, rest_keys, on=["restaurant_id"])
-        new_products = m_rest.dim_products
-        old_products = self.table("dim_products")
-        product_keys = new_products.select("product_id")
-        if old_products is not None:
-            product_keys = product_keys.union(
-                old_products.join(rest_keys, "restaurant_id", "left_semi").select("product_id")
-            )
-        product_keys = product_keys.distinct()
-        self._merge("dim_products", new_products, product_keys, on=["product_id"])
+        menus = m_rest.restaurant_versions.select(F.col("object_id").alias("restaurant_id"), F.inline("menu"))
+        self._append(MENUS, menus.where(F.col("product_id").isNotNull()).select("restaurant_id", "product_id").distinct())
+        menus = self._received(MENUS, 0)
+        product_keys = menus.join(rest_keys, "restaurant_id", "left_semi").select("product_id").distinct()
+        # Other restaurants may sell these products too; a product's versions follow all its menus.
+        sellers = menus.join(product_keys, "product_id", "left_semi").select(F.col("restaurant_id").alias("object_id"))
+        m_prod = DetailModel(Landing({config.RESTAURANTS: self._history(config.RESTAURANTS, sellers.distinct())}),
+                             since=self.since, materialize=False, dims={"dim_restaurants": self.table("dim_restaurants")})
+        self._merge("dim_products", m_prod.dim_products.join(product_keys, "product_id", "left_semi"), product_keys, on=["product_id"])
 
         # Orders to re-derive: new versions, late bonus events, pending
         # orders, and orders whose restaurant or product versions changed.
@@ -384,11 +407,18 @@ class Warehouse:
         all_rows = marts.ledger_groups(self.table("fact_order_deliveries"), self.table("dim_deliveries"))
         renamed = all_rows.join(t_couriers.select(F.col("object_id").alias("courier_id")), "courier_id", "left_semi")
         months = months.union(renamed.select("courier_id", "settlement_year", "settlement_month"))
-        return {"days": days.where(F.col("d").isNotNull()).distinct(), "months": months.distinct()}
+        days = days.where(F.col("d").isNotNull()).distinct()
+        self._append(CHANGED_PERIODS, months.distinct().unionByName(days, allowMissingColumns=True))
+        return self._reached(DETAIL_TABLES)
 
     # -------------------------------------------------------------- marts
-    def _marts(self, periods: dict[str, DataFrame]) -> None:
-        days = periods["days"]
+    def _marts(self) -> dict[str, dict]:
+        """Restate the periods changed since the last mart run; returns the new cursors."""
+        after = self._loaded_to(MART_TABLES)
+        periods = self._received(CHANGED_PERIODS, after)
+        if periods is None or after and not self._runs(CHANGED_PERIODS, after):
+            return {}
+        days = periods.where(F.col("d").isNotNull()).select("d").distinct()
         orders = self.table("dim_orders").join(
             days, F.to_date(F.col("order_ts")) == days.d, "left_semi"
         )
@@ -396,42 +426,56 @@ class Warehouse:
         report = marts.settlement_report(orders, facts.drop("order_date"), self.table("dim_restaurants"), self.as_written)
         self._merge("settlement_report", report, days.select(F.col("d").alias("settlement_date")), on=["settlement_date"])
 
-        months = periods["months"]
+        months = periods.where(F.col("d").isNull()).drop("d").distinct()
         rows = marts.ledger_groups(self.table("fact_order_deliveries"), self.table("dim_deliveries"))
         rows = rows.join(months, ["courier_id", "settlement_year", "settlement_month"], "left_semi")
         ledger = marts.ledger_from_rows(rows, self.table("dim_couriers"), self.as_written)
         self._merge("courier_ledger", ledger, months)
+        return self._reached(MART_TABLES)
 
     # ---------------------------------------------------------------- run
     def load(self, batch: Landing, arrival_to: dt.datetime | None = None, layers=("stage", "detail", "marts")) -> None:
         """One run over a batch of landed rows: staging, then (by default) detail and marts."""
         self._new = {}
         self.store.begin()
-        touched = self._stage(batch)
-        if "detail" in layers:
-            periods = self._detail(touched)
-            if "marts" in layers:
-                self._marts(periods)
-        self.store.commit(self._new, self._cursors(batch, arrival_to))
+        self._stage(batch)
+        reached = self._later_layers(layers)
+        self.store.commit(self._new, self._cursors(batch, arrival_to) | reached)
         self._new = {}
 
+    def run(self, *layers: str) -> bool:
+        """Bring "detail", "marts" or both up to date from stored tables; False if nothing was new."""
+        self._new = {}
+        self.store.begin()
+        reached = self._later_layers(layers)
+        if reached:
+            self.store.commit(self._new, reached)
+        self._new = {}
+        return bool(reached)
+
+    def _later_layers(self, layers: tuple[str, ...]) -> dict[str, dict]:
+        reached = self._detail() if "detail" in layers else {}
+        return reached | (self._marts() if "marts" in layers else {})
+
     def _cursors(self, batch: Landing, arrival_to) -> dict[str, dict]:
-        """Cursors after this batch: the latest arrival staged per table."""
-        out = {}
-        tables = [t for t in (*config.DOCUMENT_TABLES, config.BONUS_EVENTS) if t in batch]
-        maxima = None
-        for table in tables:
-            col = "event_ts" if table == config.BONUS_EVENTS else "loaded_at"
-            m = batch[table].agg(F.max(col).alias("v")).select(F.lit(table).alias("t"), "v")
-            maxima = m if maxima is None else maxima.unionByName(m)
-        values = {r["t"]: r["v"] for r in maxima.collect()} if maxima is not None else {}
-        for table in tables:
-            value = values.get(table)
-            prev = self.store.cursors.get(f"{table}_load", {}).get("last_loaded_at")
-            if value is not None:
-                value = value.isoformat(sep=" ")
-                if prev is None or value > prev:
-                    out[f"{table}_load"] = {"last_loaded_at": value}
+        """Cursors after this batch: the latest arrival and, for the bonus tables, the largest id staged."""
+        out, maxima = {}, []
+        for table in (*config.DOCUMENT_TABLES, config.BONUS_EVENTS, config.BONUS_USERS, config.BONUS_RANKS):
+            if table not in batch:
+                continue
+            arrival = F.max(ARRIVAL[table]) if table in ARRIVAL else F.lit(None)
+            largest = F.lit(None) if table in config.DOCUMENT_TABLES else F.max("id")
+            maxima.append(batch[table].agg(
+                F.lit(table).alias("table"), arrival.cast("timestamp_ntz").cast("string").alias("last_loaded_at"),
+                largest.cast("bigint").alias("last_id"),
+            ))
+        for row in reduce(DataFrame.union, maxima).collect() if maxima else []:  # one row per table
+            cursor = dict(self.store.cursors.get(f"{row['table']}_load", {}))
+            for field in ("last_loaded_at", "last_id"):
+                if row[field] is not None and (field not in cursor or row[field] > cursor[field]):
+                    cursor[field] = row[field]
+            if cursor:
+                out[f"{row['table']}_load"] = cursor
         if arrival_to is not None:
             out["warehouse_batches"] = {"last_batch_to": arrival_to.isoformat(sep=" ")}
         return out

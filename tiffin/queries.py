@@ -325,6 +325,13 @@ def _first_load(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINC
     return wh
 
 
+def _staged(spark: SparkSession, landing_dir: str, since, root: str | None) -> Warehouse:
+    """A warehouse whose staging layer holds every landed row."""
+    wh = Warehouse(spark, root or warehouse_root(spark, "warehouse"), since=since)
+    wh.load(Landing.from_dir(spark, landing_dir), layers=("stage",))
+    return wh
+
+
 def warehouse_first_load(
     spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None
 ) -> DataFrame:
@@ -339,13 +346,18 @@ def write_layer(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINC
 
 
 def detail_layer_run(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
-    """Run the detail layer over all landed rows; row count per written detail table."""
-    return _first_load(spark, landing_dir, since, root).detail_counts()
+    """Run the detail layer from its cursors over stored staging tables; row count per detail table."""
+    wh = _staged(spark, landing_dir, since, root)
+    wh.run("detail")
+    return wh.detail_counts()
 
 
 def mart_layer_run(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
-    """Run the marts over the detail layer; row count per written mart."""
-    return _first_load(spark, landing_dir, since, root).mart_counts()
+    """Run the marts from their cursors over stored detail tables; row count per mart."""
+    wh = _staged(spark, landing_dir, since, root)
+    wh.run("detail")
+    wh.run("marts")
+    return wh.mart_counts()
 
 
 def warehouse_incremental_batches(
