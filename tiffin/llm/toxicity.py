@@ -34,7 +34,9 @@ IDENTITY_TERMS = (
 MAX_TERMS = 2000
 ASSOCIATION = 4.0  # standard errors by which a term must be more common in one class
 SWAP_PENALTY = 10.0
-STEPS = 300
+RIDGE = 1e-4  # price of large weights
+STEPS = 30
+PRECISION = 1e-3
 
 
 def swapped(text: bytes, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> bytes:
@@ -129,19 +131,29 @@ def fit(
     tie = np.abs((of_class[0] + 0.5) / (n1 + 1) - (of_class[1] + 0.5) / (n0 + 1)) / np.sqrt(share * (1 / n1 + 1 / n0))
     strongest = np.argsort(-tie, kind="stable")[:max_terms]
     chosen = strongest[tie[strongest] > ASSOCIATION]
-    x, change = sets.table(chosen), np.zeros((1, len(chosen)), np.float32)
+    x = np.pad(sets.table(chosen), ((0, 0), (0, 1)), constant_values=1)  # the last column is the bias
+    change = np.zeros((1, x.shape[1]), np.float32)
     if named.any():
-        change = x[named] - others.table(chosen)
-    w, bias, step = np.zeros(len(chosen), np.float32), float(np.log(n1 / n0)), np.zeros(len(chosen), np.float32)
-    bias_step = 0.0
-    size = 1.0 / (0.25 * float((x.sum(axis=1) ** 2).mean() + 1) ** 0.5 + penalty * float((change**2).sum(axis=1).mean()))
-    for _ in range(steps):  # gradient descent with momentum
-        miss = logistic(x @ w + bias) - toxic
-        slope = x.T @ miss.astype(np.float32) / len(x) + penalty * (change.T @ (change @ w)) / len(change) + 1e-4 * w
-        step, bias_step = 0.9 * step - size * slope, 0.9 * bias_step - size * float(miss.mean())
-        w, bias = w + step, bias + bias_step
-    weights[chosen] = w
-    return ToxicityModel(weights, float(bias))
+        change = np.pad(x[named, :-1] - others.table(chosen), ((0, 0), (0, 1)))
+    price = penalty * (change.T @ change) / len(change) + np.diag([RIDGE] * len(chosen) + [1e-8])
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.mean(np.logaddexp(0, z) - toxic * z) + 0.5 * w @ price @ w)
+
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):  # Newton's method, with shorter steps where a whole one overshoots
+        chance = logistic(x @ w)
+        slope = x.T @ (chance - toxic) / len(x) + price @ w
+        curve = (x * (chance * (1 - chance))[:, None].astype(np.float32)).T @ x / len(x) + price
+        step, now = np.linalg.solve(curve, slope), loss(w)
+        while loss(w - step) > now and np.abs(step).max() > PRECISION:
+            step = step / 2
+        w = w - step
+        if np.abs(step).max() <= PRECISION:
+            break
+    weights[chosen] = w[:-1]
+    return ToxicityModel(weights, float(w[-1]))
 
 
 def learn_toxicity(
