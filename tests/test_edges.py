@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
+from builders import courier, delivery, doc_rows, landing, order, restaurant
 from pyspark.sql import functions as F
 
 from tiffin import config
 from tiffin import queries as Q
+from tiffin.functions import documents
 from tiffin.plans import quality, staging
+from tiffin.plans.model import DetailModel
 from tiffin.sources.landing import Landing
 
 NOW = dt.datetime(2023, 5, 1)
@@ -47,3 +51,41 @@ def test_restaurant_reach_is_within_five_percent(spark, small):
     both = Q.restaurant_reach_approx(spark, small).join(exact, ["restaurant_id", "month_start"])
     assert both.count() > 0
     assert both.where(F.abs(F.col("customers") - F.col("n")) > 0.05 * F.col("n")).count() == 0
+
+
+def test_numbers_compare_by_value_in_fingerprints(spark):
+    same = ['{"a":100,"b":"1.0E7,100.0"}', '{"b":"1.0E7,100.0","a":1e2}', '{"a":100.0,"b":"1.0E7,100.0"}']
+    others = ['{"a":100,"b":"1.0E7,100"}', '{"a":100.5,"b":"1.0E7,100.0"}', '{"a":1e-30}', '{"a":0}', '{"a":"100"}', '{"a":100}']
+    large = ['[10000000]', '[1e7]', '[1.0E7]']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(same + others + large)], "i int, t string")
+    prints = [r.p for r in rows.select("i", documents.fingerprint(documents.parse("t")).alias("p")).orderBy("i").collect()]
+    assert len(set(prints[:3])) == 1 and len(set(prints[2:9])) == 7 and len(set(prints[9:])) == 1
+
+
+def test_a_rejected_latest_version_supersedes_older_ones(spark):
+    when = ["2022-03-01 11:00:00", "2022-03-02 11:00:00", "2022-03-03 11:00:00"]
+    rows = doc_rows(courier("c1", "Bo Ek", when[0]), courier("c1", "Bo", when[1]), ("c1", "{broken", when[2]), courier("c2", "Al Ott", when[0]), ("c2", "{broken", when[1]))
+    lnd = landing(spark, **{config.COURIERS: rows})
+    found = quality.row_accounting(lnd, DetailModel(lnd, materialize=False)).where(F.col("table_name") == config.COURIERS).collect()
+    assert {r.outcome: r.row_count for r in found} == {"superseded": 1, "rejected": 3, "loaded": 1}
+
+
+def test_every_rejected_row_is_returned_once_with_its_reasons(spark):
+    # Made-up rows, each with one fault; all landed twice.
+    when, long_id = "2022-03-01 11:00:00", "d" * 30
+    lnd = landing(spark, **{
+        config.COURIERS: 2 * doc_rows(courier("c1", "Bo Ek"), courier("c2", "Bo")),
+        config.RESTAURANTS: 2 * doc_rows(restaurant("r1", "Inn", [("p1", 10), ("p2", -1)])),
+        config.ORDERS: 2 * doc_rows(order("o1", "u1", "r1", when, "CLOSED", []), order("o2", "u1", "r1", "1890-01-01 00:00:00", "CLOSED", [], when)),
+        config.DELIVERIES: 2 * doc_rows(
+            delivery("d1", "o1", "c1", when, 5, 10), delivery("d2", "o1", "c1", when, 5, 10, address="nowhere"),
+            delivery(long_id, "o1", "c1", when, 5, 10), delivery("d3", "o1", "c1", when, 5, -10),
+        ),
+        config.BONUS_RANKS: [(1, "low", Decimal(-1), Decimal(0)), (2, "none", None, Decimal(0)), (3, "ok", Decimal(0), Decimal(0))],
+    })
+    found = quality.rejected_rows(DetailModel(lnd, materialize=False)).collect()
+    assert sorted((r.table_name, r.row_key, *r.reasons) for r in found) == [
+        ("bonus_ranks", "1", "negative_amount"), ("bonus_ranks", "2", "bad_number"), ("dim_addresses", "d2", "bad_address"),
+        ("dim_couriers", "c2", "bad_name"), ("dim_deliveries", long_id, "too_long"), ("dim_products", "p2", "negative_amount"),
+        ("dim_timestamps", "o2", "bad_year"), ("fact_order_deliveries", "d3", "negative_amount"),
+    ]

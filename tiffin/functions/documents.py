@@ -20,6 +20,11 @@ _OID_OBJECT = r'\{"\$oid":"([^"\\]*)"\}'
 # An object that is exactly {"$date": "YYYY-MM-DDTHH:MM:SS[.fff]Z"}.
 _DATE_OBJECT = r'\{"\$date":"(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d+)?Z"\}'
 
+# One piece of canonical JSON: a whole string, a run of other text such as a number, or a sign.
+_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^",:\[\]{}]+|.)'
+# A number written as floating point: 100.0 or 1.0E7.
+_FLOAT = r"^-?\d+\.\d+(E-?\d+)?$"
+
 
 def parse(text: Column | str) -> Column:
     """VARIANT of a JSON text, or NULL when it is invalid or repeats a key."""
@@ -47,8 +52,23 @@ def canonical(doc: Column | str) -> Column:
 
 
 def fingerprint(doc: Column | str) -> Column:
-    """SHA-256 of the canonical text: equal content, equal fingerprint."""
-    return F.sha2(canonical(doc), 256)
+    """SHA-256 of the canonical text: equal content, equal fingerprint.
+
+    Numbers compare by value: 100, 100.0 and 1e2 are the same.
+    """
+    text = canonical(doc)
+    by_value = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(1)), _number_by_value), "")
+    return F.sha2(F.when(text.rlike(r"\d\.(0[,\]}]|0$|\d+E)"), by_value).otherwise(text), 256)
+
+
+def _number_by_value(token: Column) -> Column:
+    """A floating-point number as plain digits, if these hold its exact value; other text as it is."""
+    digits = F.coalesce(
+        *[F.when(d.cast("double") == token.try_cast("double"), d.cast("string"))
+          for d in (token.try_cast("decimal(38,18)"), token.try_cast("decimal(38,0)"))]
+    )
+    short = F.regexp_replace(F.regexp_replace(digits, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(token.rlike(_FLOAT), F.coalesce(short, token)).otherwise(token)
 
 
 def plain(doc: Column | str) -> Column:

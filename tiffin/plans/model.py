@@ -367,6 +367,10 @@ class DetailModel:
         )
         return d.withColumn("reasons", reasons).withColumn("missing", missing).drop("_cid", "_courier_ok")
 
+    @cached_property
+    def delivery_rejects(self) -> DataFrame:
+        return self._deliveries_resolved.where(F.size("reasons") > 0).select("object_id", "loaded_at", "reasons")
+
     @cached_property
     def dim_deliveries(self) -> DataFrame:
         """Deliveries whose courier and parsed address resolve."""
@@ -381,7 +385,8 @@ class DetailModel:
         )
 
     @cached_property
-    def _delivery_facts(self) -> DataFrame:
+    def delivery_facts_checked(self) -> DataFrame:
+        """Resolved deliveries with the rules their amounts break in ``fact_reasons``."""
         d = self._deliveries_resolved.where((F.size("reasons") == 0) & (F.size("missing") == 0))
         orders = self.dim_orders.select(F.col("order_key").alias("_ok"), F.lit(True).alias("_order_ok"))
         d = d.join(orders, d.order_id == orders._ok, "left")
@@ -394,7 +399,7 @@ class DetailModel:
     @cached_property
     def fact_order_deliveries(self) -> DataFrame:
         """Rating, tip and order sum per delivery whose order is known."""
-        d = self._delivery_facts.where(F.col("_order_ok") & (F.size("fact_reasons") == 0))
+        d = self.delivery_facts_checked.where(F.col("_order_ok") & (F.size("fact_reasons") == 0))
         return d.select(
             F.col("object_id").alias("delivery_id"),
             F.col("order_id").alias("order_key"),
@@ -407,7 +412,7 @@ class DetailModel:
     @cached_property
     def ledger_rows(self) -> DataFrame:
         """Delivery facts with their courier, year and month, for the ledger."""
-        d = self._delivery_facts.where(F.col("_order_ok") & (F.size("fact_reasons") == 0))
+        d = self.delivery_facts_checked.where(F.col("_order_ok") & (F.size("fact_reasons") == 0))
         date = F.date_trunc("second", "delivery_ts").cast("timestamp_ntz")
         return d.select(
             F.col("object_id").alias("delivery_id"),

@@ -16,6 +16,7 @@ from tiffin import config
 from tiffin.functions import documents as J
 from tiffin.functions.parsing import address_parts, name_parts
 from tiffin.plans import documents as D
+from tiffin.plans import staging
 from tiffin.plans.model import DetailModel
 from tiffin.sources.landing import Landing
 
@@ -377,14 +378,37 @@ def point_in_time_lookup(model: DetailModel) -> DataFrame:
     )
 
 
+def rejected_rows(model: DetailModel) -> DataFrame:
+    """Rows that broke a rule on their way into a detail table, with all reasons.
+
+    One row per target table, key and set of reasons, however often the row
+    landed. Rows that only wait for another row are pending, not rejected.
+    """
+    key = F.col("object_id")
+    facts = model.delivery_facts_checked
+    found = {
+        "dim_couriers": (model.courier_rejects, key),
+        "dim_addresses": (model.address_rejects, key),
+        "dim_timestamps": (model.timestamp_rejects, key),
+        "dim_products": (model.product_rejects, F.col("product_id")),
+        "dim_deliveries": (model.delivery_rejects, key),
+        "fact_order_deliveries": (facts.where(F.size("fact_reasons") > 0).select("object_id", F.col("fact_reasons").alias("reasons")), key),
+        "bonus_ranks": (staging.rank_rejects(model.landing[config.BONUS_RANKS]), F.col("id").cast("string")),
+    }
+    parts = [rows.select(F.lit(table).alias("table_name"), k.alias("row_key"), "reasons") for table, (rows, k) in found.items()]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def row_accounting(landing: Landing, model: DetailModel) -> DataFrame:
     """Outcome counts per table; every landed row gets exactly one outcome.
 
     Outcomes, first that applies: rejected, duplicate, filtered (document time
     before the load's start), superseded (not its key's latest version),
-    pending, loaded.
+    pending, loaded. A rejected row can be the latest version; text that is
+    not valid JSON is no version.
     """
     since = F.lit(model.since).cast("timestamp_ntz")
+    always = F.lit(True).alias("is_version")
     pending = model.pending.select("entity", F.col("entity_key").alias("_pk")).distinct()
     parts = []
     for table in CHECKED_TABLES:
@@ -397,6 +421,7 @@ def row_accounting(landing: Landing, model: DetailModel) -> DataFrame:
                 F.sha2(F.concat_ws("\u001f", F.col("id").cast("string"), F.col("event_ts").cast("string"), "event_type", "event_value"), 256).alias("row_hash"),
                 F.lit(None).cast("timestamp_ntz").alias("doc_ts"),
                 F.col("event_value").alias("object_value"),
+                always,
             )
         elif table == config.BONUS_USERS:
             rows = raw.select(
@@ -405,6 +430,7 @@ def row_accounting(landing: Landing, model: DetailModel) -> DataFrame:
                 F.sha2(F.concat_ws("\u001f", F.col("id").cast("string"), "order_user_id"), 256).alias("row_hash"),
                 F.lit(None).cast("timestamp_ntz").alias("doc_ts"),
                 F.col("order_user_id").alias("object_value"),
+                always,
             )
         else:
             v = D.parsed(raw, dedupe=False)
@@ -415,17 +441,18 @@ def row_accounting(landing: Landing, model: DetailModel) -> DataFrame:
                 F.sha2(F.concat_ws("\u001f", "object_id", "object_value", F.col("loaded_at").cast("string")), 256).alias("row_hash"),
                 F.coalesce(upd, F.col("loaded_at")).alias("doc_ts"),
                 "object_value",
+                F.col("doc").isNotNull().alias("is_version"),
             )
         # Exact copies collapse in one grouping (partially, before the
         # shuffle); the first copy gets an outcome, the rest are duplicates.
-        rows = rows.groupBy("row_hash", "object_id", "loaded_at", "doc_ts", "object_value").agg(
+        rows = rows.groupBy("row_hash", "object_id", "loaded_at", "doc_ts", "object_value", "is_version").agg(
             F.count(F.lit(1)).alias("_n")
         )
         rejected = checked.where(F.size("reasons") > 0).select(F.col("row_hash").alias("_rh"), F.lit(True).alias("_rej"))
         rows = rows.join(rejected, rows.row_hash == rejected._rh, "left")
         filtered = F.coalesce(F.col("doc_ts") < since, F.lit(False))
         latest = (
-            rows.where(F.col("_rej").isNull() & ~filtered)
+            rows.where(F.col("is_version") & ~filtered)  # a rejected version still replaces older ones
             .groupBy("object_id")
             .agg(F.max(F.struct("doc_ts", "loaded_at", "object_value")).alias("_latest"))
             .select(F.col("object_id").alias("_lk"), "_latest")

@@ -75,8 +75,10 @@ def stage_bonus_ranks(ranks: DataFrame, cursor: int = -1) -> DataFrame:
 
 
 def rank_rejects(ranks: DataFrame) -> DataFrame:
-    bad = ranks.where((F.col("bonus_percent") < 0) | (F.col("min_payment_threshold") < 0))
-    return bad.select("id", F.array(F.lit("negative_amount")).alias("reasons"))
+    """Ranks that ``stage_bonus_ranks`` leaves out."""
+    low, missing = F.least("bonus_percent", "min_payment_threshold") < 0, F.col("bonus_percent").isNull() | F.col("min_payment_threshold").isNull()
+    reasons = F.array_compact(F.array(F.when(missing, "bad_number"), F.when(low, "negative_amount")))
+    return ranks.select("id", reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 
 def _whole(number: Column) -> Column:

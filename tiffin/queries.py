@@ -227,6 +227,11 @@ def pending_rows(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SIN
     return _model(spark, landing_dir, since).pending
 
 
+def rejected_rows(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Rows kept out of the detail tables, with the rules they break."""
+    return quality.rejected_rows(_model(spark, landing_dir, since))
+
+
 def row_accounting(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
     """Outcome of every landed row, counted per table."""
     landing = _landing(spark, landing_dir)
