@@ -191,6 +191,24 @@ def test_repeated_passages(docs, empty, odd):
     assert sorted(r.n_removed for r in repeats.remove_repeats(odd).collect()) == [0, 0, len(PASSAGE), len(PASSAGE)]
 
 
+@pytest.mark.parametrize("operator", ["exact", "near", "benchmark", "repeats"])
+def test_rows_stay_the_same_when_files_are_split_anew(spark, docs, operator):
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    run = {
+        "exact": exact_dedup.drop_exact_duplicates, "near": simhash.drop_near_duplicates,
+        "benchmark": lambda d: decontamination.drop_contaminated(d, benchmark), "repeats": repeats.remove_repeats,
+    }[operator]
+    expected = sorted(map(repr, run(docs).collect()))
+    cores = "spark.sql.leafNodeDefaultParallelism"  # what Spark splits files by; it follows the cores at hand
+    try:
+        spark.conf.set(cores, 1)
+        left = run(docs)
+        spark.conf.set(cores, 64)
+        assert sorted(map(repr, left.collect())) == expected
+    finally:
+        spark.conf.unset(cores)
+
+
 def test_quality_ranks_held_out_texts(spark, docs, empty):
     rng = np.random.default_rng(1)
     text = lambda good: " ".join("".join(rng.choice(list("abcdefgh"), 5)) + ("" if good else "!!") for _ in range(40))

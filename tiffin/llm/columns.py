@@ -44,3 +44,17 @@ def stored_table(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of the table with its rows numbered in ``_row``.
+
+    Numbers given during a scan depend on how Spark splits the files, which
+    changes with the cores at hand. Stored ones are the same in every scan.
+    """
+    return stored_table(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def row_number(row: str | None) -> Column:
+    """The column that numbers the rows; without one, numbers that hold for this scan only."""
+    return F.monotonically_increasing_id() if row is None else F.col(row)

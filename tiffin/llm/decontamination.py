@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import plain, stored
+from tiffin.llm.columns import numbered, plain, row_number, stored
 from tiffin.llm.filters import bit_filter, may_hold
 from tiffin.llm.words import Words, blocks, find_words, shingles
 
@@ -113,6 +113,7 @@ def _covered(spans: str) -> F.Column:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
     item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, shingle: int = SHINGLE,
+    row: str | None = None,
 ) -> DataFrame:
     """One row per input row: which of its words lie in a benchmark window.
 
@@ -120,8 +121,8 @@ def find_contamination(
     lower-cased. A window is ``window`` consecutive words of an item, or all
     words of a shorter item; items without words have none. Returns ``doc_id,
     n_words, n_hit, n_items, items`` (identifiers as text, sorted),
-    ``contaminated`` and ``row_id``, the row's number in this run. Null texts
-    have no words; null identifiers and repeated rows are kept; without
+    ``contaminated`` and ``row_id``, the row's number: column ``row``, or one
+    given in this run. Null texts have no words; null identifiers and repeated rows are kept; without
     documents or items nothing is contaminated.
     """
     windows = stored(
@@ -142,7 +143,7 @@ def find_contamination(
     )
 
     found = stored(
-        docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row_id"), content)
+        docs.select(F.col(doc_id).alias("doc_id"), row_number(row).alias("row_id"), content)
         .mapInArrow(
             _occurrences(bit_filter(wanted, "shingle"), sizes, window),
             f"doc_id {docs.schema[doc_id].dataType.simpleString()}, row_id long, n_words long, "
@@ -167,10 +168,7 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, columns unchanged.
-
-    Rows are matched by their place in the input, so ``docs`` should be a
-    stored table, which reads in the same order every time.
-    """
-    bad = find_contamination(docs, benchmark).where("contaminated").select(F.col("row_id").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(bad, "_row", "left_anti").drop("_row")
+    """The documents without any benchmark window, columns unchanged."""
+    rows = numbered(docs)
+    bad = find_contamination(rows, benchmark, row="_row").where("contaminated").select(F.col("row_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").drop("_row")

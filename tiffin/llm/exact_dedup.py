@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import ascii_lower, plain, stored
+from tiffin.llm.columns import ascii_lower, numbered, plain, row_number, stored
 
 RUNS = 64
 FAN_IN = 8
@@ -26,27 +26,27 @@ def _merge(runs: DataFrame, best: Column, by: list[str]) -> DataFrame:
 
 def exact_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "smallest",
-    runs: int = RUNS, fan_in: int = FAN_IN,
+    runs: int = RUNS, fan_in: int = FAN_IN, row: str | None = None,
 ) -> DataFrame:
     """One row per input row: its group of equal texts and whether it is the one that stays.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
     empty. Two texts are merged only if SHA-256, a second hash and the length
     all agree. Returns ``doc_id, keep_id, group_size, kept, text_sha256`` and
-    ``row_id``, the row's number in this run. ``keep`` is "smallest" or
+    ``row_id``, the row's number: column ``row``, or one given in this run. ``keep`` is "smallest" or
     "largest" identifier; a null identifier stays only where all are null, and
     of rows that repeat an identifier exactly one is kept. An empty table gives
     an empty result; other columns are ignored.
     """
     folded = ascii_lower(plain(text))
     rows = stored(
-        docs.select(F.col(doc_id).alias("doc_id"), folded.alias("_text"))
+        docs.select(F.col(doc_id).alias("doc_id"), folded.alias("_text"), row_number(row).alias("row_id"))
         .select(
             "doc_id",
             F.unhex(F.sha2("_text", 256)).alias("_digest"),
             F.xxhash64("_text").alias("_check"),
             F.octet_length("_text").alias("_bytes"),
-            F.monotonically_increasing_id().alias("row_id"),
+            "row_id",
         )
         .withColumn("_run", F.pmod(F.xxhash64("row_id"), F.lit(runs)).cast("int"))
     )
@@ -77,10 +77,7 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:
-    """The input with one row of each group of equal texts, columns unchanged.
-
-    Rows are matched by their place in the input, so ``docs`` should be a
-    stored table, which reads in the same order every time.
-    """
-    stay = exact_duplicates(docs, doc_id, text, keep).where("kept").select(F.col("row_id").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(stay, "_row", "left_semi").drop("_row")
+    """The input with one row of each group of equal texts, columns unchanged."""
+    rows = numbered(docs)
+    stay = exact_duplicates(rows, doc_id, text, keep, row="_row").where("kept").select(F.col("row_id").alias("_row"))
+    return rows.join(stay, "_row", "left_semi").drop("_row")

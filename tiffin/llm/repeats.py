@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import plain, stored_table
+from tiffin.llm.columns import numbered, plain, stored_table
 from tiffin.llm.filters import bit_filter, may_hold
 from tiffin.llm.words import Text, blocks, mixed, powers
 
@@ -250,7 +250,8 @@ def remove_repeats(
     identifier are taken in input order. Shorter texts stay as they are, and an
     empty table gives an empty result.
     """
-    content, row = plain(text).cast("binary"), F.monotonically_increasing_id().alias("row_id")
+    docs = numbered(docs.select(doc_id, text))
+    content, row = plain(text).cast("binary"), F.col("_row").alias("row_id")
     counts = docs.select(content).mapInArrow(_anchor_counts(length, gram), "anchor long, n long")
     repeated = counts.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
     bits = bit_filter(repeated, "anchor", ANCHOR_SLOTS)

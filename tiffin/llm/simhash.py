@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tiffin.llm.columns import plain, stored
+from tiffin.llm.columns import numbered, plain, row_number, stored
 from tiffin.llm.components import connected_components
 
 SEED = 42
@@ -124,6 +124,7 @@ def _compare(distance: int):
 
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3, blocks: int = 4,
+    row: str | None = None,
 ) -> DataFrame:
     """One row per input row: its fingerprint and the group it belongs to.
 
@@ -131,12 +132,12 @@ def near_duplicates(
     bits; groups are everything reachable over links. Returns ``doc_id,
     fingerprint`` (16 hex digits), ``component_id`` (the group's smallest
     identifier), ``kept`` (true for one row of each group, the first one with
-    that identifier) and ``row_id``, the row's number in this run. Null texts
-    are empty; texts without words share fingerprint 0. Null identifiers come
+    that identifier) and ``row_id``, the row's number: column ``row``, or one
+    given in this run. Null texts are empty; texts without words share fingerprint 0. Null identifiers come
     last. An empty table gives an empty result; other columns are ignored.
     """
     prints = stored(
-        docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row_id"), plain(text).cast("binary"))
+        docs.select(F.col(doc_id).cast("long").alias("doc_id"), row_number(row).alias("row_id"), plain(text).cast("binary"))
         .mapInArrow(_fingerprints(shingle), "doc_id long, row_id long, fp long")
     )
     first = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_id")
@@ -162,10 +163,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The input with one row of each near-duplicate group, columns unchanged.
-
-    Rows are matched by their place in the input, so ``docs`` should be a
-    stored table, which reads in the same order every time.
-    """
-    stay = near_duplicates(docs, doc_id, text, shingle, distance).where("kept").select(F.col("row_id").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(stay, "_row", "left_semi").drop("_row")
+    """The input with one row of each near-duplicate group, columns unchanged."""
+    rows = numbered(docs)
+    stay = near_duplicates(rows, doc_id, text, shingle, distance, row="_row").where("kept").select(F.col("row_id").alias("_row"))
+    return rows.join(stay, "_row", "left_semi").drop("_row")
