@@ -253,3 +253,21 @@ def test_secret_scan_drops_false_positives(spark, empty):
     assert all(r.secret == (r.doc_id % 2 == 1) for r in scanned)
     assert secret_scan.scan(found, secret_scan.learn_findings(labelled.limit(0))).where("secret").count() == 120
     assert secret_scan.find_candidates(empty, path="row_id").count() == 0
+
+
+def test_secret_scan_finds_every_run_of_a_word(spark):
+    # Made-up credentials in text without spaces.
+    texts = [
+        "see https://host.example/download/archive-latest?sig=9f86d081884c7d65 now",
+        '{"customer_reference":"order-000047110815","apikey":"Zm9vYmFy0123456789ab","note":"none","passwd":"q7w8e9r0t1y2u3i4"}',
+        "a0a0a0a0a0a0a0a0,b1b1b1b1b1b1b1b1",
+    ]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = secret_scan.find_candidates(docs).orderBy("doc_id", "word", "run").collect()
+    assert [(r.doc_id, r.word, r.run, r.value) for r in found] == [
+        (0, 1, 1, "sig=9f86d081884c7d65"),
+        (1, 0, 1, "order-000047110815"), (1, 0, 2, "Zm9vYmFy0123456789ab"), (1, 0, 3, "q7w8e9r0t1y2u3i4"),
+        (2, 0, 0, "a0a0a0a0a0a0a0a0"), (2, 0, 1, "b1b1b1b1b1b1b1b1"),
+    ]
+    assert [r.assigned for r in found] == [0, 1, 1, 1, 0, 0] and [r.quoted for r in found] == [0, 1, 1, 1, 0, 0]
+    assert [r.credential_beside for r in found] == [0, 1, 1, 1, 0, 0]

@@ -42,8 +42,12 @@ def _any_word(text: Column, words: tuple[str, ...]) -> Column:
 
 
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """One row per candidate: ``doc_id, word`` (its number in the text, from 0), ``value`` and the features.
+    """One row per candidate: ``doc_id, word, run, value`` and the features.
 
+    ``word`` is the number of the word in the text and ``run`` that of the
+    key-like run in the word, both from 0: text without spaces, such as compact
+    JSON or a query string, can hold many in one word. A run's neighbours are
+    the runs beside it in its word, or the words around where there are none.
     Null texts and texts without candidates give no row; a null path counts as
     an ordinary one. Repeated rows give their candidates again.
     """
@@ -56,12 +60,20 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         x["word"].alias("word"), x["raw"].alias("raw"),
         F.concat_ws(" ", around(x["word"], -2), around(x["word"], -1)).alias("before"), around(x["word"], 1).alias("after"),
     ))
-    rows = found.select("doc_id", "path", F.inline(near)).withColumn("value", F.regexp_extract("raw", CANDIDATE, 0)).where(F.col("value").rlike(r"\d"))
+    runs, gaps = F.regexp_extract_all("raw", F.lit(CANDIDATE), F.lit(0)), F.split("raw", CANDIDATE)
+    parts = found.select("doc_id", "path", F.inline(near)).select(
+        "doc_id", "path", "word", runs.alias("value"),
+        F.concat(F.array(F.concat("before", F.lit(" "))), runs).alias("previous"), gaps.alias("ahead"),
+        F.slice(gaps, 2, F.size(gaps)).alias("behind"),
+        F.concat(F.slice(runs, 2, F.size(runs)), F.array(F.concat(F.lit(" "), "after"))).alias("next"),
+    )
+    each = F.posexplode(F.arrays_zip("value", "previous", "ahead", "behind", "next")).alias("run", "part")
+    rows = parts.select("doc_id", "path", "word", each).select("doc_id", "path", "word", "run", "part.*").where(F.col("value").rlike(r"\d"))
     value, size = F.col("value"), F.length("value")
-    beside = F.concat_ws(" ", "before", F.expr("substring_index(raw, value, 1)"), "after")
+    beside = F.concat("previous", "ahead", F.lit(" "), "behind", "next")
     runs = lambda kind: F.regexp_count(value, F.lit(f"[{kind}]+")).cast("double")
     return rows.select(
-        "doc_id", "word", "value",
+        "doc_id", "word", "run", "value",
         size.cast("double").alias("length"),
         runs("a-z").alias("letter_runs"), runs("A-Z").alias("capital_runs"), runs("0-9").alias("digit_runs"),
         (F.regexp_count(value, F.lit("[0-9]")) / size).alias("digit_share"),
@@ -70,8 +82,8 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("path").rlike(TEST_PATH).cast("double").alias("test_path"),
         _any_word(beside, CREDENTIAL_WORDS).alias("credential_beside"),
         _any_word(beside, PLACEHOLDER_WORDS).alias("placeholder_beside"),
-        F.concat(F.col("before"), F.expr("substring_index(raw, value, 1)")).rlike(r"[=:]\W*$").cast("double").alias("assigned"),
-        F.col("raw").rlike("[\"'`]").cast("double").alias("quoted"),
+        F.concat("previous", "ahead").rlike(r"[=:]\W*$").cast("double").alias("assigned"),
+        F.concat("ahead", "behind").rlike("[\"'`]").cast("double").alias("quoted"),
     )
 
 
@@ -88,11 +100,11 @@ def learn_findings(labelled: DataFrame, label: str = "label", trees: int = 30, d
 
 
 def scan(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``doc_id, word, length, value_sha256, score, secret`` per candidate; the value itself is not passed on.
+    """``doc_id, word, run, length, value_sha256, score, secret`` per candidate; the value itself is not passed on.
 
     Without a model every candidate is reported, with score 1.
     """
-    shown = ["doc_id", "word", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256")]
+    shown = ["doc_id", "word", "run", F.col("length").cast("int").alias("length"), F.sha2("value", 256).alias("value_sha256")]
     if model is None:
         return candidates.select(*shown, F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
     chance = vector_to_array("chance")
