@@ -222,6 +222,15 @@ def test_quality_ranks_held_out_texts(spark, docs, empty):
     assert quality.learn_quality(empty, labels).score(np.zeros((1, len(features.STYLE))))[0] < 0.5
 
 
+def test_quality_cut_comes_from_all_labels(spark):
+    rng = np.random.default_rng(3)
+    text = lambda marks: " ".join("".join(rng.choice(list("abcdefgh"), rng.integers(2, 9))) + "!" * int(rng.random() < marks) for _ in range(60))
+    rows = [(i, text(m), int(m + rng.normal(0, 0.2) < 0.6)) for i, m in enumerate(rng.random(400))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.learn_quality(table.drop("quality"), table.select("doc_id", "quality"), limit=40)
+    assert table.where(quality.quality_score(model) >= 0.5).count() == sum(r[2] for r in rows)
+
+
 def test_toxicity_ignores_who_is_mentioned(spark, docs, empty):
     # Made-up texts: a rude word marks the toxic ones, and one group is named in most of those.
     rng = np.random.default_rng(2)

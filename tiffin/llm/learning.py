@@ -11,6 +11,14 @@ from tiffin.llm.columns import plain
 EXAMPLES = 8000
 
 
+def known_labels(labels: DataFrame, label: str, use: Column | None = None, doc_id: str = "doc_id") -> DataFrame:
+    """``_id`` and ``label`` (0 or 1) of every document that may be learned from; repeated labels are averaged."""
+    known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
+    if use is not None:
+        known = known.where(use)
+    return known.groupBy(F.col(doc_id).alias("_id")).agg((F.avg(label) >= 0.5).cast("int").alias("label"))
+
+
 def examples(
     docs: DataFrame, labels: DataFrame, label: str, use: Column | None = None, limit: int = EXAMPLES,
     doc_id: str = "doc_id", text: str = "text",
@@ -20,11 +28,7 @@ def examples(
     ``use`` says which identifiers may be learned from. Rows without a label or
     identifier are left out; repeated labels of a document are averaged.
     """
-    known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
-    if use is not None:
-        known = known.where(use)
-    known = known.groupBy(F.col(doc_id).alias("_id")).agg((F.avg(label) >= 0.5).cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("_id"), "_id").limit(limit)
+    chosen = known_labels(labels, label, use, doc_id).orderBy(F.xxhash64("_id"), "_id").limit(limit)
     # The chosen rows are at most ``limit``, so they can go to every task.
     return docs.join(F.broadcast(chosen), docs[doc_id] == F.col("_id")).select(plain(text).cast("binary").alias("text"), "label")
 

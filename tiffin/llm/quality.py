@@ -10,17 +10,17 @@ documents above it as were labelled good.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import plain
+from tiffin.llm.columns import plain, stored
 from tiffin.llm.features import STYLE, style
-from tiffin.llm.learning import EXAMPLES, examples, logistic
+from tiffin.llm.learning import EXAMPLES, examples, known_labels, logistic
 from tiffin.llm.words import blocks, find_words
 
 PAIRS = 20_000
@@ -73,17 +73,28 @@ def fit(styles: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = S
 def learn_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", use: Column | None = None, limit: int = EXAMPLES
 ) -> QualityModel:
-    """Fit on at most ``limit`` labelled documents; label 1 is good."""
+    """Fit the weights on at most ``limit`` labelled documents and the cut on all of them; label 1 is good."""
     rows = examples(docs, labels, label, use, limit).mapInArrow(_style_rows, "style array<double>, label int").toPandas()
     styles = np.array(rows["style"].tolist(), float).reshape(-1, len(STYLE))
-    return fit(styles, rows["label"].to_numpy() == 1)
+    model = fit(styles, rows["label"].to_numpy() == 1)
+    if rows["label"].nunique() < 2:
+        return model
+    strength = _of_text(model.strength, "text").alias("strength")
+    ranked = stored(docs.select(F.col("doc_id").alias("_id"), strength).join(known_labels(labels, label, use), "_id").select("strength", "label"))
+    n, good = ranked.agg(F.count("*"), F.sum("label")).first()
+    # The strengths on both sides of the cut: as many documents are above it as are good.
+    sides = ranked.agg(F.percentile("strength", F.array(F.lit((n - good - 1) / (n - 1)), F.lit((n - good) / (n - 1))))).first()[0]
+    return replace(model, cut=sum(sides) / 2)
+
+
+def _of_text(measure: Callable[[np.ndarray], np.ndarray], text: str) -> Column:
+    @F.arrow_udf("double")
+    def measured(column: pa.Array) -> pa.Array:
+        return pa.array(measure(_styles(column)))
+
+    return measured(plain(text).cast("binary"))
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:
     """A text column's quality from 0 to 1; null counts as empty."""
-
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        return pa.array(model.score(_styles(column)))
-
-    return score(plain(text).cast("binary"))
+    return _of_text(model.score, text)
