@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import decontamination, exact_dedup, packing, quality, repeats, simhash, token_counts, token_files, toxicity
+from tiffin.llm import (
+    decontamination, exact_dedup, fill_middle, packing, personal_data, quality, repeats, simhash, token_counts, token_files, toxicity, whitening,
+)
 from tiffin.llm.columns import fold, table
 from tiffin.llm.encoding import TokenizerFile
 from tiffin.session import checkpoint_dir
@@ -84,3 +86,33 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     left = repeats.remove_repeats(table(spark, folder, "documents"))
     n_bytes = (F.octet_length("kept") + F.col("n_removed")).cast("long")
     return left.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding projected on the 16 strongest directions of all, scaled to unit variance."""
+    out = whitening.whiten(table(spark, folder, "embeddings"), components=16)
+    return out.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, and restored from that."""
+    made = table(spark, folder, "documents").select("doc_id", fill_middle.fill_in_middle(F.col("doc_id"), F.col("text")).alias("made")).select("doc_id", "made.*")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def documents_with_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data; ``base_sha256`` covers the kinds that need no telling words."""
+    found = table(spark, folder, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    of_kind = lambda name: F.size(F.filter("found", lambda s: s["kind"] == name)).cast("long")
+    base = F.filter("found", lambda s: s["kind"].isin(*personal_data.CERTAIN))
+    return found.select(
+        "doc_id", *[of_kind(k).alias(f"n_{k}") for k in personal_data.CERTAIN],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+    )
