@@ -14,10 +14,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from tiffin.llm import decontamination, exact_dedup, features, packing, quality, repeats, secret_scan, simhash, token_counts, token_files, toxicity
+from tiffin.llm import decontamination, encoding, exact_dedup, features, packing, quality, repeats, secret_scan, simhash, token_counts, token_files, toxicity
 from tiffin.llm.encoding import TokenizerFile
 
 BYTE_BPE, WORD_BPE = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
@@ -250,6 +251,33 @@ def test_toxicity_ignores_who_is_mentioned(spark, docs, empty):
     assert toxicity.drop_toxic(docs, table.select("doc_id", "toxic").limit(0)).count() == len(TEXTS)
 
 
+def test_columns_of_any_name_pass_through(spark):
+    names = ["label", "_id", "_row", "__row", "_shard", "_n", "shard", "row", "text_", "_text"]
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(12)), *[f"{n} {i}" for n in names]) for i in range(40)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(0, 40, 3)], "doc_id long, toxic int, quality int")
+    benchmark = spark.createDataFrame([("a", "not to be found anywhere in these texts at all")], "item_id string, text string")
+    steps = [
+        toxicity.drop_toxic(docs, labels.limit(0)), exact_dedup.drop_exact_duplicates(docs), simhash.drop_near_duplicates(docs, distance=0),
+        decontamination.drop_contaminated(docs, benchmark),
+    ]
+    for kept in steps:
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == set(rows)
+    toxicity.learn_toxicity(docs, labels)
+    quality.learn_quality(docs, labels)
+    pieces = docs.select("*", F.lit(0).alias("piece"), F.lit(7).cast("long").alias("length"))
+    packed = packing.pack(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert {tuple(r)[: len(names) + 2] for r in packed.collect()} == set(rows)
+
+
+def test_texts_split_alike_whatever_white_space_they_hold():
+    rng = np.random.default_rng(2)
+    for _ in range(3000):
+        text = "".join(rng.choice(list("ab  \n\t\u00a0\u3000é"), rng.integers(0, 9), p=[0.25, 0.25, 0.1, 0.2, 0.06, 0.02, 0.02, 0.02, 0.08]))
+        assert encoding.split_single_spaces(text) == encoding.SINGLE_SPACE.split(text)
+
+
 def test_secret_scan_drops_false_positives(spark, empty):
     # Made-up credentials and order numbers.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()

@@ -46,13 +46,21 @@ def stored_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """A stored copy of the table with its rows numbered in ``_row``.
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name with as many underscores in front as no column has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(docs: DataFrame, name: str = "_row") -> DataFrame:
+    """A stored copy of the table with its rows numbered in a column ``name``.
 
     Numbers given during a scan depend on how Spark splits the files, which
     changes with the cores at hand. Stored ones are the same in every scan.
     """
-    return stored_table(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return stored_table(docs.withColumn(name, F.monotonically_increasing_id()))
 
 
 def row_number(row: str | None) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import numbered, plain, row_number, stored
+from tiffin.llm.columns import numbered, plain, row_number, stored, unused_name
 from tiffin.llm.filters import bit_filter, may_hold
 from tiffin.llm.words import Words, blocks, find_words, shingles
 
@@ -168,7 +168,11 @@ def find_contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark window, columns unchanged."""
-    rows = numbered(docs)
-    bad = find_contamination(rows, benchmark, row="_row").where("contaminated").select(F.col("row_id").alias("_row"))
-    return rows.join(bad, "_row", "left_anti").drop("_row")
+    """The documents without any benchmark window, columns unchanged.
+
+    Null and empty texts have no words and stay, as do all rows that repeat a clean one.
+    """
+    row = unused_name(docs, "_row")
+    rows = numbered(docs, row)
+    bad = find_contamination(rows, benchmark, row=row).where("contaminated").select(F.col("row_id").alias(row))
+    return rows.join(bad, row, "left_anti").drop(row)

@@ -23,6 +23,7 @@ import numpy as np
 WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 WHITE = re.compile(r"\s")
+OTHER_WHITE = tuple(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
 MAX_PIECES = 800_000  # remembered by a worker, some 150 MB; the first ones met are the most frequent
 TEXTS_AT_ONCE = 200
 
@@ -53,6 +54,12 @@ def _encoder(file: TokenizerFile) -> Encoder:
     return SentencePieceEncoder(file) if file.name.endswith(".model") else Encoder(file)
 
 
+def split_single_spaces(text: str) -> list[str]:
+    """The text cut at spaces that stand alone between other characters."""
+    odd = text[:1] == " " or text[-1:] == " " or "  " in text or " \n" in text or "\n " in text or any(c in text for c in OTHER_WHITE)
+    return SINGLE_SPACE.split(text) if odd else text.split(" ")
+
+
 def certain_cuts(spec: dict) -> str:
     """Where a tokenizers file surely cuts: "space led", "white space dropped" or "none"."""
     added = spec.get("added_tokens") or []
@@ -94,7 +101,7 @@ class Encoder:
         if self.cuts == "space led":
             # Each piece but the first begins with the space before it, which is left
             # out of the key; the first one's key gets a space that no other key begins with.
-            found = SINGLE_SPACE.split(text)
+            found = split_single_spaces(text)
             found[0] = " " + found[0]
             return found
         if self.cuts == "white space dropped":

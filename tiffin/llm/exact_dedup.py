@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.columns import ascii_lower, numbered, plain, row_number, stored
+from tiffin.llm.columns import ascii_lower, numbered, plain, row_number, stored, unused_name
 
 RUNS = 64
 FAN_IN = 8
@@ -77,7 +77,11 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:
-    """The input with one row of each group of equal texts, columns unchanged."""
-    rows = numbered(docs)
-    stay = exact_duplicates(rows, doc_id, text, keep, row="_row").where("kept").select(F.col("row_id").alias("_row"))
-    return rows.join(stay, "_row", "left_semi").drop("_row")
+    """The input with one row of each group of equal texts, columns unchanged.
+
+    Null and empty texts are one group. Of repeated rows one stays, too.
+    """
+    row = unused_name(docs, "_row")
+    rows = numbered(docs, row)
+    stay = exact_duplicates(rows, doc_id, text, keep, row=row).where("kept").select(F.col("row_id").alias(row))
+    return rows.join(stay, row, "left_semi").drop(row)

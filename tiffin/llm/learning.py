@@ -30,7 +30,8 @@ def examples(
     """
     chosen = known_labels(labels, label, use, doc_id).orderBy(F.xxhash64("_id"), "_id").limit(limit)
     # The chosen rows are at most ``limit``, so they can go to every task.
-    return docs.join(F.broadcast(chosen), docs[doc_id] == F.col("_id")).select(plain(text).cast("binary").alias("text"), "label")
+    texts = docs.select(F.col(doc_id).alias("_id"), plain(text).cast("binary").alias("text"))
+    return texts.join(F.broadcast(chosen), "_id").select("text", "label")
 
 
 def logistic(x: np.ndarray) -> np.ndarray:

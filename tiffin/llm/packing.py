@@ -164,22 +164,25 @@ def _places(patterns: list[tuple[int, tuple[int, ...]]], size: int) -> tuple[np.
 def pack(pieces: DataFrame, order: tuple[str, ...] = ("doc_id", "piece"), sequence: int = SEQUENCE) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
-    ``pieces`` has a ``length`` from 1 to ``sequence``; other columns are kept.
-    Sequences hold whole pieces without gaps. Rows that tie in ``order`` may
-    take each other's places. Without rows the result is empty.
+    ``pieces`` has a ``length`` from 1 to ``sequence``; other columns are kept,
+    but for earlier ones of those two names. Sequences hold whole pieces without
+    gaps. Rows that tie in ``order`` may take each other's places. Without rows
+    the result is empty.
     """
-    rows = stored(pieces.withColumn("_shard", F.pmod(F.xxhash64(*order), F.lit(SHARDS)).cast("int")))
-    by_shard = rows.groupBy("length", "_shard").agg(F.count("*").alias("_n"))
+    order_in_row = [f"row.{c}" for c in order]
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.pmod(F.xxhash64(*order), F.lit(SHARDS)).cast("int").alias("shard"))
+    rows = stored(rows)
+    by_shard = rows.groupBy("length", "shard").agg(F.count("*").alias("n"))
     counts = np.zeros(sequence + 1, np.int64)
     for length, n in rows.groupBy("length").count().collect():  # one row per length
         counts[length] = n
     first, base, offset = _places(plan(counts), sequence)
 
     # At most SHARDS rows per length meet in this window, whatever the number of pieces.
-    before = F.sum("_n").over(Window.partitionBy("length").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1))
-    starts = by_shard.select("length", "_shard", F.coalesce(before, F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("length", "_shard").orderBy(*order)) - 1
-    ranked = rows.withColumn("_within", within).join(starts, ["length", "_shard"])
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    starts = by_shard.select("length", "shard", F.coalesce(before, F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy(*order_in_row)) - 1
+    ranked = rows.withColumn("within", within).join(starts, ["length", "shard"])
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
@@ -187,5 +190,6 @@ def pack(pieces: DataFrame, order: tuple[str, ...] = ("doc_id", "piece"), sequen
         at = np.searchsorted(first, key, side="right") - 1
         return pd.DataFrame({"sequence_id": base[at] + key - first[at], "offset": offset[at]})
 
-    placed = ranked.withColumn("_place", place("length", F.col("_before") + F.col("_within")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    placed = ranked.select("row", place("length", F.col("before") + F.col("within")).alias("place"))
+    kept = [F.col("row")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return placed.select(*kept, "place.sequence_id", "place.offset")

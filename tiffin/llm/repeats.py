@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -217,12 +218,24 @@ def _search(length: int) -> Callable:
     return run
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column compressed, with its sizes before."""
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        texts = batch.column(2)
+        packed = pa.array([codec.compress(t.as_buffer(), asbytes=True) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pc.binary_length(texts).cast(pa.int32()), packed], ["doc_id", "row_id", "n", "packed"]
+        )
+
+
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each document's spans and cut them out."""
+    codec = pa.Codec("zstd", 1)
     for batch in batches:
         kept, removed, runs = [], [], []
-        for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-            text, rest, at, cut, n = text.as_py(), [], 0, 0, 0
+        for size, packed, spans in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            text, rest, at, cut, n = codec.decompress(packed, size, asbytes=True) if size else b"", [], 0, 0, 0
             for span in sorted((s["start"], s["stop"]) for s in spans or ()):
                 if span[0] > at or not n:
                     rest.append(text[at : span[0]])
@@ -279,6 +292,8 @@ def remove_repeats(
     )
 
     spans = again.union(shared).groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    whole = docs.select(F.col(doc_id).alias("doc_id"), row, content.alias("_text")).join(spans, "row_id", "left")
     kind = docs.schema[doc_id].dataType.simpleString()
-    return whole.select("doc_id", "_text", "spans").mapInArrow(_keep, f"doc_id {kind}, kept binary, n_removed long, n_spans long")
+    # Texts meet their spans in a shuffle, which they go through compressed.
+    packed = docs.select(F.col(doc_id).alias("doc_id"), row, content.alias("text")).mapInArrow(_packed, f"doc_id {kind}, row_id long, n int, packed binary")
+    whole = packed.join(spans, "row_id", "left").select("doc_id", "n", "packed", "spans")
+    return whole.mapInArrow(_keep, f"doc_id {kind}, kept binary, n_removed long, n_spans long")

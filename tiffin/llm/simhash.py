@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tiffin.llm.columns import numbered, plain, row_number, stored
+from tiffin.llm.columns import numbered, plain, row_number, stored, unused_name
 from tiffin.llm.components import connected_components
 
 SEED = 42
@@ -163,7 +163,11 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The input with one row of each near-duplicate group, columns unchanged."""
-    rows = numbered(docs)
-    stay = near_duplicates(rows, doc_id, text, shingle, distance, row="_row").where("kept").select(F.col("row_id").alias("_row"))
-    return rows.join(stay, "_row", "left_semi").drop("_row")
+    """The input with one row of each near-duplicate group, columns unchanged.
+
+    Texts without words, null ones included, share a fingerprint and so a group.
+    """
+    row = unused_name(docs, "_row")
+    rows = numbered(docs, row)
+    stay = near_duplicates(rows, doc_id, text, shingle, distance, row=row).where("kept").select(F.col("row_id").alias(row))
+    return rows.join(stay, row, "left_semi").drop(row)

@@ -36,6 +36,7 @@ ASSOCIATION = 4.0  # standard errors by which a term must be more common in one
 SWAP_PENALTY = 10.0
 RIDGE = 1e-4  # price of large weights
 STEPS = 30
+BLOCK_ROWS = 1000
 PRECISION = 1e-3
 
 
@@ -83,16 +84,41 @@ class TermSets:
         column = column.combine_chunks()
         return cls(column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(np.int64))
 
-    def table(self, chosen: np.ndarray) -> np.ndarray:
-        """A row per set, a column per chosen term, 1 where the set has it."""
+    def among(self, chosen: np.ndarray) -> ChosenTerms:
+        """Which of the chosen terms each set has."""
         place = np.full(1 << TERM_BITS, -1, np.int32)
         place[chosen] = np.arange(len(chosen))
         column = place[self.terms]
         row = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
-        out = np.zeros((len(self.sizes), len(chosen)), np.float32)
-        out[row[column >= 0], column[column >= 0]] = 1
+        return ChosenTerms(row[column >= 0], column[column >= 0], len(self.sizes), len(chosen))
+
+
+@dataclass(frozen=True)
+class ChosenTerms:
+    """A matrix of zeros and ones, a row per set and a column per chosen term, kept as the places of the ones."""
+
+    row: np.ndarray  # rising
+    column: np.ndarray
+    rows: int
+    columns: int
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, weights[self.column], self.rows)
+
+    def summed(self, per_row: np.ndarray) -> np.ndarray:
+        """The column sums after every row is multiplied by its number."""
+        return np.bincount(self.column, per_row[self.row], self.columns)
+
+    def block(self, first: int, last: int) -> np.ndarray:
+        """Rows of the matrix written out."""
+        a, b = np.searchsorted(self.row, [first, last])
+        out = np.zeros((last - first, self.columns), np.float32)
+        out[self.row[a:b] - first, self.column[a:b]] = 1
         return out
 
+    def blocks(self) -> Iterator[tuple[int, int]]:
+        return ((a, min(a + BLOCK_ROWS, self.rows)) for a in range(0, self.rows, BLOCK_ROWS))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -131,29 +157,41 @@ def fit(
     tie = np.abs((of_class[0] + 0.5) / (n1 + 1) - (of_class[1] + 0.5) / (n0 + 1)) / np.sqrt(share * (1 / n1 + 1 / n0))
     strongest = np.argsort(-tie, kind="stable")[:max_terms]
     chosen = strongest[tie[strongest] > ASSOCIATION]
-    x = np.pad(sets.table(chosen), ((0, 0), (0, 1)), constant_values=1)  # the last column is the bias
-    change = np.zeros((1, x.shape[1]), np.float32)
-    if named.any():
-        change = np.pad(x[named, :-1] - others.table(chosen), ((0, 0), (0, 1)))
-    price = penalty * (change.T @ change) / len(change) + np.diag([RIDGE] * len(chosen) + [1e-8])
-
-    def loss(w: np.ndarray) -> float:
-        z = x @ w
+    x, others_x, k = sets.among(chosen), others.among(chosen), len(chosen)
+    # Matrices over all texts are summed from blocks of rows, so memory doesn't grow with the texts.
+    price = np.zeros((k, k))
+    at = np.concatenate([[0], np.cumsum(named)])
+    for a, b in x.blocks():
+        change = x.block(a, b)[named[a:b]] - others_x.block(at[a], at[b])
+        price += change.T @ change
+    price = penalty * price / max(int(at[-1]), 1) + RIDGE * np.eye(k)
+
+    def loss(w: np.ndarray, bias: float) -> float:
+        z = x.times(w) + bias
         return float(np.mean(np.logaddexp(0, z) - toxic * z) + 0.5 * w @ price @ w)
 
-    w = np.zeros(x.shape[1])
+    w, bias, n = np.zeros(k), 0.0, len(toxic)
     for _ in range(steps):  # Newton's method, with shorter steps where a whole one overshoots
-        chance = logistic(x @ w)
-        slope = x.T @ (chance - toxic) / len(x) + price @ w
-        curve = (x * (chance * (1 - chance))[:, None].astype(np.float32)).T @ x / len(x) + price
-        step, now = np.linalg.solve(curve, slope), loss(w)
-        while loss(w - step) > now and np.abs(step).max() > PRECISION:
+        chance = logistic(x.times(w) + bias)
+        spread = chance * (1 - chance)
+        slope = np.append(x.summed(chance - toxic) / n + price @ w, np.mean(chance - toxic))
+        curve = np.zeros((k + 1, k + 1))
+        for a, b in x.blocks():
+            rows = x.block(a, b)
+            curve[:k, :k] += (rows * spread[a:b, None].astype(np.float32)).T @ rows
+        curve[k, :k] = curve[:k, k] = x.summed(spread)
+        curve[k, k] = spread.sum()
+        curve /= n
+        curve[:k, :k] += price
+        curve[k, k] += 1e-8
+        step, now = np.linalg.solve(curve, slope), loss(w, bias)
+        while loss(w - step[:k], bias - step[k]) > now and np.abs(step).max() > PRECISION:
             step = step / 2
-        w = w - step
+        w, bias = w - step[:k], bias - step[k]
         if np.abs(step).max() <= PRECISION:
             break
-    weights[chosen] = w[:-1]
-    return ToxicityModel(weights, float(w[-1]))
+    weights[chosen] = w
+    return ToxicityModel(weights, float(bias))
 
 
 def learn_toxicity(
@@ -176,5 +214,9 @@ def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below 0.5, columns unchanged."""
+    """The documents that score below 0.5, columns unchanged.
+
+    Null texts count as empty. Rows with equal texts get equal scores, so they
+    stay or go together; without any labels all stay.
+    """
     return docs.where(toxicity_score(learn_toxicity(docs, labels)) < 0.5)
