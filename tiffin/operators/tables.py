@@ -99,11 +99,12 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, meta: dict | None = None) -> DataFrame:
-        """The content of a table: committed, or of an uncommitted version."""
+    def read(self, name: str, meta: dict | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The content of a table: committed, or of an uncommitted version; of some partitions, if named."""
         meta = meta or self.tables[name]
         schema = StructType.fromJson(json.loads(meta["schema"]))
-        paths = list(meta["parts"].values())
+        wanted = meta["parts"] if parts is None else set(parts)
+        paths = [path for part, path in meta["parts"].items() if part in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

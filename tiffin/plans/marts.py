@@ -30,6 +30,10 @@ SETTLEMENT_COLUMNS = [
     "restaurant_reward_sum",
 ]
 
+SETTLEMENT_KEYS = ["restaurant_id", "restaurant_active_from", "settlement_date"]
+LEDGER_KEYS = ["courier_id", "settlement_year", "settlement_month"]
+SUM = "decimal(28,6)"  # exact for sums of cents and of whole percents of them
+
 LEDGER_COLUMNS = [
     "courier_id",
     "courier_name",
@@ -84,14 +88,37 @@ def settlement_from_sales(sales: DataFrame, dim_restaurants: DataFrame, as_writt
     settlement_date, lines (0 for an order without a sales row), total_sum,
     bonus_payment and bonus_grant.
     """
-    zero = dec(0)
-    has = F.col("lines") > 0
+    zero, has = dec(0), F.col("lines") > 0
     agg = sales.groupBy("restaurant_id", "restaurant_active_from", "settlement_date").agg(
         F.count_distinct(F.when(has, F.col("order_key"))).alias("orders_count"),
         F.coalesce(F.sum(F.when(has, F.col("total_sum"))), zero).alias("total"),
         F.coalesce(F.sum(F.when(has, F.col("bonus_payment"))), zero).alias("paid"),
         F.coalesce(F.sum(F.when(has, F.col("bonus_grant"))), zero).alias("granted"),
     )
+    return settlement_from_sums(agg, dim_restaurants, as_written)
+
+
+def settlement_sums(dim_orders: DataFrame, fact_product_sales: DataFrame) -> DataFrame:
+    """What closed orders add to each restaurant version and day, as sums that can be added to and subtracted from.
+
+    ``closed`` counts the closed orders and ``orders_count`` those with sales.
+    """
+    facts = fact_product_sales.groupBy(F.col("order_key").alias("_sk")).agg(
+        F.sum("total_sum").alias("total"), F.sum("bonus_payment").alias("paid"), F.sum("bonus_grant").alias("granted")
+    )
+    closed = dim_orders.where(F.col("order_status") == F.lit("CLOSED"))
+    joined = closed.join(facts, closed.order_key == facts._sk, "left").withColumn("settlement_date", F.to_date("order_ts"))
+    return joined.groupBy(*SETTLEMENT_KEYS).agg(
+        F.count(F.lit(1)).alias("closed"),
+        F.count("_sk").alias("orders_count"),
+        *[F.coalesce(F.sum(c), dec(0)).cast(SUM).alias(c) for c in ("total", "paid", "granted")],
+    )
+
+
+def settlement_from_sums(agg: DataFrame, dim_restaurants: DataFrame, as_written: bool = False) -> DataFrame:
+    """The settlement report from ``orders_count, total, paid, granted`` per restaurant version and day."""
+    fee = dec(config.PLATFORM_FEE)
+    zero, keep = dec(0), dec(1) - fee
     if as_written:
         agg = agg.withColumnRenamed("paid", "_g").withColumnRenamed("granted", "paid").withColumnRenamed("_g", "granted")
     names = dim_restaurants.select(
@@ -100,8 +127,6 @@ def settlement_from_sales(sales: DataFrame, dim_restaurants: DataFrame, as_writt
     agg = agg.join(
         names, (agg.restaurant_id == names._rid) & (agg.restaurant_active_from == names._raf), "left"
     )
-    fee = dec(config.PLATFORM_FEE)
-    keep = dec(1) - fee
     return agg.select(
         "restaurant_id",
         "restaurant_active_from",
@@ -167,18 +192,29 @@ def ledger_from_rows(
     rows: DataFrame, dim_couriers: DataFrame, as_written: bool = False, with_tier: bool = False
 ) -> DataFrame:
     """The courier ledger from delivery rows with courier, year and month."""
-    keys = ["courier_id", "settlement_year", "settlement_month"]
+    return ledger_from_sums(ledger_sums(rows), dim_couriers, as_written, with_tier)
+
+
+def ledger_sums(rows: DataFrame) -> DataFrame:
+    """What deliveries add to each courier's month, as sums that can be added to and subtracted from."""
     tiers = config.COURIER_TIERS
     low = F.col("rate") <= 4
-    agg = rows.groupBy(*keys).agg(
+    return rows.groupBy(*LEDGER_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("rate").cast("bigint")).alias("rate_sum"),
-        F.sum("order_total_sum").alias("total"),
-        F.sum("tip_sum").alias("tips"),
-        *[F.sum(_tier_pay(p, f)).alias(f"pay{i}") for i, (p, f) in enumerate(tiers)],
-        F.sum(F.when(low, _tier_pay(*tiers[1])).otherwise(dec(0))).alias("pay_low"),
-        F.sum(F.when(~low, _tier_pay(*tiers[3])).otherwise(dec(0))).alias("pay_high"),
+        F.sum("order_total_sum").cast(SUM).alias("total"),
+        F.sum("tip_sum").cast(SUM).alias("tips"),
+        *[F.sum(_tier_pay(p, f)).cast(SUM).alias(f"pay{i}") for i, (p, f) in enumerate(tiers)],
+        F.sum(F.when(low, _tier_pay(*tiers[1])).otherwise(dec(0))).cast(SUM).alias("pay_low"),
+        F.sum(F.when(~low, _tier_pay(*tiers[3])).otherwise(dec(0))).cast(SUM).alias("pay_high"),
     )
+
+
+def ledger_from_sums(
+    agg: DataFrame, dim_couriers: DataFrame, as_written: bool = False, with_tier: bool = False
+) -> DataFrame:
+    """The courier ledger from each courier month's sums."""
+    keys = LEDGER_KEYS
     tier = tier_index(F.col("rate_sum"), F.col("n"))
     if as_written:
         order_sum = F.when(tier == 0, F.col("pay0")).otherwise(F.col("pay_low") + F.col("pay_high"))

@@ -45,16 +45,23 @@ def document_runs(raw: DataFrame) -> DataFrame:
 
 def stage_documents(raw: DataFrame) -> DataFrame:
     """Current staged row per object_id from all landed versions."""
+    return stage_with_content(raw).select(*STAGED_COLUMNS)
+
+
+def stage_with_content(raw: DataFrame) -> DataFrame:
+    """The staged rows with the fingerprint of their content and the arrival of the version they come from."""
     runs = document_runs(raw)
     runs = runs.withColumn("_last_run", F.max("run").over(Window.partitionBy("object_id")))
     per_key = runs.groupBy("object_id").agg(
-        F.max_by(F.struct("plain_value", "update_ts_field"), D.version_order()).alias("last"),
+        F.max_by(F.struct("plain_value", "update_ts_field", "fp", "loaded_at"), D.version_order()).alias("last"),
         F.min(F.when(F.col("run") == F.col("_last_run"), F.col("loaded_at"))).alias("run_start"),
     )
     return per_key.select(
         "object_id",
         F.col("last.plain_value").alias("object_value"),
         F.coalesce(F.col("last.update_ts_field"), F.col("run_start")).alias("update_ts"),
+        F.col("last.fp").alias("content"),
+        F.col("last.loaded_at").alias("seen_at"),
     )
 
 

@@ -6,23 +6,26 @@ at once for a first load):
 
 1. Staging appends the batch's new valid rows to each document table's
    history, quarantines invalid ones, and re-derives the current staged row
-   of every key the batch touched. Replayed rows are recognised and ignored,
-   so repeating a batch changes nothing.
-2. The detail layer re-derives the dimension and fact rows of the touched
+   of every key whose content changed. Replayed rows are ignored, and a
+   refetch of equal content touches no table but the history.
+2. The detail layer re-derives the dimension and fact rows of the changed
    keys only. Lookups go to the stored dimensions. Orders and deliveries
    that could not resolve a reference before are kept in a pending table and
    retried in every run; late bonus events and changed restaurant or product
    versions pull the orders they affect back in.
-3. The marts restate every settlement day and ledger month that a changed
-   fact row enters or leaves, including months of a renamed courier.
-
-Each layer can also run on its own. Staging keeps what it receives by run, and
-the detail layer keeps the periods it changed by run; a layer starts after the
-run that its tables' cursors name, and does nothing when nothing came since.
-
-Every table is rewritten partition by partition (see ``TableStore``) and
-all cursors are committed after the data. Per-key work runs on Spark; the
-driver only sees partition numbers and one-row cursor values.
+3. The marts are kept as sums per restaurant day and courier month. The
+   detail layer writes down by how much each run changes them, so a period is
+   restated from its stored sums and the difference, not from its facts.
+
+Each layer can also run on its own. Staging and the detail layer keep what they
+pass on by run; a layer starts after the run that its tables' cursors name, and
+does nothing when nothing came since.
+
+A table's partition follows from its key: a hash bucket, or the month of a date
+in the key. A merge reads the partitions that may hold a touched key and writes
+those where a row really differs; what a batch costs depends on the batch. All
+cursors are committed after the data (see ``TableStore``). The driver only sees
+partition numbers and one-row cursor values.
 """
 
 from __future__ import annotations
@@ -35,10 +38,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import config
+from tiffin.functions import documents as J
 from tiffin.operators.tables import PART, TableStore
 from tiffin.plans import documents as D
 from tiffin.plans import marts, staging
 from tiffin.plans.model import DetailModel
+from tiffin.session import checkpoint_dir
 from tiffin.sources.landing import ARRIVAL, Landing
 
 DETAIL_TABLES = (
@@ -56,7 +61,9 @@ DETAIL_TABLES = (
 MART_TABLES = ("settlement_report", "courier_ledger")
 EVENT_ORDERS = "event_orders"  # orders that newly staged bonus events refer to, by run
 MENUS = "menus"  # products that restaurants ever listed, by run
-CHANGED_PERIODS = "changed_periods"  # days and courier months whose detail rows changed, by run
+SALES_CHANGES = "sales_changes"  # what each run adds to the sums of restaurant days
+LEDGER_CHANGES = "ledger_changes"  # what each run adds to the sums of courier months, and renamed couriers
+REPEAT = "repeat"  # marks rows of a history that only repeat what their key had already
 STAGED = {
     config.ORDER_USERS: "stage_order_users",
     config.RESTAURANTS: "stage_restaurants",
@@ -76,31 +83,51 @@ def month_of(col: Column) -> Column:
     return (F.year(col) * 100 + F.month(col)).cast("int")
 
 
+def _total(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The sum of every other column per key, in that column's own type."""
+    measures = [f for f in rows.schema.fields if f.name not in keys]
+    return rows.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures])
+
+
+def _difference(now: DataFrame, before: DataFrame | None, keys: list[str]) -> DataFrame:
+    """What to add to the sums ``before`` to get those of ``now``; groups without a difference stay, with zeros."""
+    if before is None:
+        return now
+    gone = before.select(*keys, *[(-F.col(f.name)).cast(f.dataType).alias(f.name) for f in before.schema.fields if f.name not in keys])
+    return _total(now.unionByName(gone), keys)
+
+
 @dataclass
 class _Table:
+    """A table's key, and what its partition follows from: a hash of ``by``, or the month of a date column."""
+
     key: tuple[str, ...]
-    part: str  # "bucket" or the name of a date/time column giving the month
+    by: tuple[str, ...] = ()
+    month: str = ""
 
 
 TABLES = {
-    "dim_users": _Table(("user_id",), "bucket"),
-    "dim_couriers": _Table(("courier_id",), "bucket"),
-    "dim_addresses": _Table(("street_name", "house_num", "flat_num"), "bucket"),
-    "dim_timestamps": _Table(("ts",), "ts"),
-    "dim_restaurants": _Table(("restaurant_id", "active_from"), "bucket_first"),
-    "dim_products": _Table(("product_id", "active_from"), "bucket_first"),
-    "dim_orders": _Table(("order_key",), "bucket"),
-    "dim_deliveries": _Table(("delivery_id",), "bucket"),
-    "fact_order_deliveries": _Table(("delivery_id", "order_key"), "delivery_date"),
-    "fact_product_sales": _Table(("order_key", "product_id"), "order_date"),
-    "pending": _Table(("entity", "entity_key", "missing"), "bucket"),
-    "settlement_report": _Table(("restaurant_id", "restaurant_active_from", "settlement_date"), "settlement_date"),
-    "courier_ledger": _Table(("courier_id", "settlement_year", "settlement_month"), "ledger"),
-    **{name: _Table(("object_id",), "bucket") for name in STAGED.values()},
-    "stage_bonus_users": _Table(("id",), "bucket"),
-    "stage_bonus_ranks": _Table(("id",), "bucket"),
-    "stage_bonus_events": _Table(("id",), "bucket"),
+    "dim_users": _Table(("user_id",)),
+    "dim_couriers": _Table(("courier_id",)),
+    "dim_addresses": _Table(("street_name", "house_num", "flat_num")),
+    "dim_timestamps": _Table(("ts",), month="ts"),
+    "dim_restaurants": _Table(("restaurant_id", "active_from"), by=("restaurant_id",)),
+    "dim_products": _Table(("product_id", "active_from"), by=("product_id",)),
+    "dim_orders": _Table(("order_key",)),
+    "dim_deliveries": _Table(("delivery_id",)),
+    "fact_order_deliveries": _Table(("delivery_id", "order_key"), by=("delivery_id",)),
+    "fact_product_sales": _Table(("order_key", "product_id"), by=("order_key",)),
+    "pending": _Table(("entity", "entity_key", "missing"), by=("entity_key",)),
+    "settlement_sums": _Table(tuple(marts.SETTLEMENT_KEYS), month="settlement_date"),
+    "settlement_report": _Table(tuple(marts.SETTLEMENT_KEYS), month="settlement_date"),
+    "courier_sums": _Table(tuple(marts.LEDGER_KEYS), month="ledger"),
+    "courier_ledger": _Table(tuple(marts.LEDGER_KEYS), month="ledger"),
+    **{name: _Table(("object_id",)) for name in STAGED.values()},
+    "stage_bonus_users": _Table(("id",)),
+    "stage_bonus_ranks": _Table(("id",)),
+    "stage_bonus_events": _Table(("id",)),
 }
+CHANGE = "_change"  # 1 for a row that came, -1 for one that went
 
 
 class Warehouse:
@@ -120,67 +147,70 @@ class Warehouse:
         self.buckets = buckets
         self.as_written = as_written
         self._new: dict[str, dict] = {}
+        #: Per table that the last run merged into: its rows that came and went, marked by ``_change``.
+        self.changes: dict[str, DataFrame] = {}
 
     # ------------------------------------------------------------- tables
     def table(self, name: str) -> DataFrame:
         """Current content of a stored table (uncommitted writes of this run included)."""
-        if name in self._new:
-            return self.store.read(name, self._new[name])
-        if self.store.has(name):
-            return self.store.read(name)
-        return None
+        meta = self._meta(name)
+        return meta and self.store.read(name, meta)
+
+    def _meta(self, name: str) -> dict | None:
+        return self._new.get(name) or self.store.tables.get(name)
 
     def _part(self, name: str) -> Column:
         spec = TABLES[name]
-        if spec.part == "bucket":
-            return bucket(*spec.key, buckets=self.buckets)
-        if spec.part == "bucket_first":
-            return bucket(spec.key[0], buckets=self.buckets)
-        if spec.part == "ledger":
+        if spec.month == "ledger":
             return (F.col("settlement_year").cast("int") * 100 + F.col("settlement_month").cast("int")).cast("int")
-        return month_of(F.col(spec.part))
+        if spec.month:
+            return month_of(F.col(spec.month))
+        return bucket(*(spec.by or spec.key), buckets=self.buckets)
 
-    def _bucket_of(self, name: str, on: list[str]) -> Column:
-        spec = TABLES[name]
-        cols = spec.key if spec.part == "bucket" else spec.key[:1]
-        return bucket(*cols, buckets=self.buckets)
+    def _fixed(self, df: DataFrame) -> DataFrame:
+        """Rows of touched keys, computed once; several steps of a merge read them."""
+        checkpoint_dir(self.spark)
+        return df.checkpoint()
+
+    def _parts_of(self, rows: DataFrame, part: Column) -> list[str]:
+        """The partitions that rows belong to: a list no longer than the table has partitions."""
+        return sorted(r[0] for r in rows.select(part.cast("string")).distinct().collect() if r[0] is not None)
 
     def _merge(self, name: str, new_rows: DataFrame, touched: DataFrame, on: list[str] | None = None) -> None:
         """Replace the rows of the touched keys with ``new_rows``.
 
         ``touched`` holds the key columns ``on`` (default: the table key) of
-        every key whose rows are replaced; keys without new rows disappear.
-        Only partitions holding a touched key, before or after, are rewritten.
+        every key whose rows are replaced; keys without new rows disappear. The
+        partition follows from these columns, so only partitions that may hold a
+        touched key are read, and only those where a row differs are written.
         """
-        on = on or list(TABLES[name].key)
-        new_rows = new_rows.withColumn(PART, self._part(name))
-        old = self.table(name)
-        if old is None:
-            self._new[name] = self.store.write(name, new_rows, None)
+        part, meta = self._part(name), self._meta(name)
+        if meta is None:
+            self._new[name] = self.store.write(name, new_rows.withColumn(PART, part), None)
+            self.changes[name] = self.table(name).withColumn(CHANGE, F.lit(1))
             return
-        old = old.withColumn(PART, self._part(name))
-        spec = TABLES[name]
-        if spec.part == "bucket" and on == list(spec.key) or spec.part == "bucket_first" and on[0] == spec.key[0]:
-            # Key-partitioned: the touched keys name their partitions directly.
-            hit = touched.select(*on).withColumn(PART, self._bucket_of(name, on))
-        else:
-            hit = old.join(touched.select(*on).distinct(), on, "left_semi")
-        parts_df = hit.select(PART).union(new_rows.select(PART)).distinct()
-        parts = sorted(str(r[0]) for r in parts_df.collect())
-        if not parts:
+        on = on or list(TABLES[name].key)
+        touched = self._fixed(touched.select(*on).distinct())
+        near = self._parts_of(touched, part)
+        if not near:
             return
-        keep = old.where(F.col(PART).cast("string").isin(parts)).join(touched.select(*on).distinct(), on, "left_anti")
-        content = keep.unionByName(new_rows.select(*keep.columns))
-        self._new[name] = self.store.write(name, content, parts)
-
-    def _append(self, name: str, rows: DataFrame) -> None:
-        """Add rows as one new partition (append-only tables)."""
-        rows = rows.withColumn(PART, F.lit(self.store.run))
-        old = self.table(name)
-        if old is None:
-            self._new[name] = self.store.write(name, rows, None)
-        else:
-            self._new[name] = self.store.write(name, rows, [])
+        old = self.store.read(name, meta, near)
+        new_rows = self._fixed(new_rows.select(*old.columns))
+        gone = old.join(touched, on, "left_semi").withColumn(CHANGE, F.lit(-1))
+        both = gone.unionByName(new_rows.withColumn(CHANGE, F.lit(1)))
+        change = self._fixed(both.groupBy(*old.columns).agg(F.sum(CHANGE).cast("int").alias(CHANGE)).where(F.col(CHANGE) != 0))
+        self.changes[name] = change
+        parts = self._parts_of(change, part)
+        if parts:
+            keep = self.store.read(name, meta, parts).join(touched, on, "left_anti").unionByName(new_rows)
+            content = keep.withColumn(PART, part).where(F.col(PART).cast("string").isin(parts))
+            self._new[name] = self.store.write(name, content, parts)
+
+    def _append(self, name: str, rows: DataFrame, label: Column | None = None, columns: tuple[str, ...] = ()) -> None:
+        """Add (some columns of) rows as new partitions of this run, one per label (append-only tables)."""
+        run = F.lit(str(self.store.run))
+        content = rows.select(*columns or rows.columns, (run if label is None else F.concat_ws("-", run, label)).alias(PART))
+        self._new[name] = self.store.write(name, content, None if self._meta(name) is None else [])
 
     # ------------------------------------------------------------ staging
     def _stage(self, batch: Landing) -> None:
@@ -196,29 +226,22 @@ class Warehouse:
                     F.lit("invalid_json").alias("reason"),
                 )
             )
-            valid = rows.where(F.col("doc").isNotNull()).select("object_id", "object_value", "loaded_at")
-            hist_name = f"history_{table}"
-            old = self.table(hist_name)
-            if old is not None:
-                valid = valid.join(old, ["object_id", "object_value", "loaded_at"], "left_anti")
-            self._append(hist_name, valid)
-            keys = self._received(hist_name, self.store.run - 1).select("object_id").distinct()
-            history = self.table(hist_name).join(keys, "object_id", "left_semi")
-            self._merge(STAGED[table], staging.stage_documents(history), keys)
+            self._stage_documents(table, rows.where(F.col("doc").isNotNull()))
         if config.BONUS_EVENTS in batch:
             ev = batch[config.BONUS_EVENTS].dropDuplicates(["id"])
-            old = self.table("stage_bonus_events")
-            if old is not None:
-                ev = ev.join(old.select("id"), "id", "left_anti")
+            if (meta := self._meta("stage_bonus_events")) is not None:
+                ev = self._fixed(ev)
+                near = self._parts_of(ev, self._part("stage_bonus_events"))
+                ev = ev.join(self.store.read("stage_bonus_events", meta, near).select("id"), "id", "left_anti")
             body = F.try_parse_json("event_value")
             ev = ev.withColumn("order_id", F.coalesce(
                 F.try_variant_get(body, "$.order_id.$oid", "string"), F.try_variant_get(body, "$.order_id", "string")
             ))
             self._merge("stage_bonus_events", ev, ev.select("id"))
-            new_events = self.table("stage_bonus_events").join(ev.select("id"), "id", "left_semi")
-            self._append(EVENT_ORDERS, new_events.select(F.col("order_id").alias("object_id")).where(
-                F.col("object_id").isNotNull()
-            ).distinct())
+            came = self.changes.get("stage_bonus_events")
+            if came is not None:
+                orders = came.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("object_id"))
+                self._append(EVENT_ORDERS, orders.distinct())
         if config.BONUS_USERS in batch:
             users = batch[config.BONUS_USERS].dropDuplicates(["id"])
             self._merge("stage_bonus_users", users, users.select("id"))
@@ -226,24 +249,61 @@ class Warehouse:
             ranks = staging.stage_bonus_ranks(batch[config.BONUS_RANKS])
             self._merge("stage_bonus_ranks", ranks, batch[config.BONUS_RANKS].select("id"))
         if quarantined:
-            rows = quarantined[0]
-            for q in quarantined[1:]:
-                rows = rows.unionByName(q)
+            rows = reduce(DataFrame.unionByName, quarantined)
             old = self.table("quarantine")
             if old is not None:  # a repeated batch brings the same rows again
                 same = [rows[c].eqNullSafe(old[c]) for c in ("table_name", "object_id", "object_value", "loaded_at")]
                 rows = rows.join(old, same, "left_anti")
             self._append("quarantine", rows)
 
-    def _runs(self, name: str, after: int) -> dict[str, str]:
-        """Folders of an append-only table that were written after a run."""
-        meta = self._new.get(name) or self.store.tables.get(name, {"parts": {}})
-        return {run: path for run, path in meta["parts"].items() if int(run) > after}
+    def _stage_documents(self, table: str, valid: DataFrame) -> None:
+        """Add a batch's valid rows to a table's history and stage the keys they change.
+
+        A row that only repeats the content its key has already is kept, since a
+        later one may turn out to lie between the two, but it changes nothing and
+        no layer looks at its key.
+        """
+        history, staged = f"history_{table}", STAGED[table]
+        key = bucket("object_id", buckets=self.buckets)
+        if self._meta(history) is None:
+            rows = valid.select("object_id", "object_value", "loaded_at")
+            self._append(history, rows, key)
+            self._merge(staged, staging.stage_with_content(self.table(history)), rows.select("object_id"))
+            return
+        valid = self._fixed(valid.select("object_id", "object_value", "loaded_at", J.fingerprint("doc").alias("content")))
+        near = self._parts_of(valid, key)
+        if not near:
+            return
+        valid = valid.join(self._near(history, near), ["object_id", "object_value", "loaded_at"], "left_anti")
+        known = self.store.read(staged, self._meta(staged), near).select(
+            F.col("object_id").alias("_id"), F.col("content").alias("_content"), "seen_at"
+        )
+        # A document without a time of its own counts from its arrival, so a row from before the start says nothing.
+        later = (F.col("loaded_at") >= F.col("seen_at")) & (F.col("seen_at") >= F.lit(self.since).cast("timestamp_ntz"))
+        again = later & (F.col("content") == F.col("_content"))
+        rows = self._fixed(valid.join(known, F.col("object_id") == F.col("_id"), "left").select(
+            "object_id", "object_value", "loaded_at", F.coalesce(again, F.lit(False)).alias("again")
+        ))
+        if rows.isEmpty():
+            return
+        self._append(history, rows, F.concat_ws("-", key, F.when(F.col("again"), REPEAT)), ("object_id", "object_value", "loaded_at"))
+        keys = rows.where(~F.col("again")).select("object_id").distinct()
+        self._merge(staged, staging.stage_with_content(self._history(table, keys)), keys)
+
+    def _near(self, history: str, buckets: list[str]) -> DataFrame:
+        """The part of a document history that lies in some hash buckets."""
+        meta, wanted = self._meta(history), set(buckets)
+        return self.store.read(history, meta, [part for part in meta["parts"] if part.split("-")[1] in wanted])
+
+    def _runs(self, name: str, after: int) -> list[str]:
+        """Partitions of an append-only table with news from after a run."""
+        parts = (self._meta(name) or {"parts": {}})["parts"]
+        return [part for part in parts if int(part.split("-")[0]) > after and not part.endswith(REPEAT)]
 
     def _received(self, name: str, after: int) -> DataFrame | None:
-        """Rows an append-only table received after a run; None if there is no such table."""
-        meta = self._new.get(name) or self.store.tables.get(name)
-        return meta and self.store.read(name, {**meta, "parts": self._runs(name, after)})
+        """News that an append-only table received after a run; None if there is no such table."""
+        meta = self._meta(name)
+        return meta and self.store.read(name, meta, self._runs(name, after))
 
     def _loaded_to(self, tables: tuple[str, ...]) -> int:
         """The last run whose rows all these tables hold."""
@@ -254,14 +314,28 @@ class Warehouse:
         return {name: {"last_run": self.store.run} for name in tables}
 
     # ------------------------------------------------------------- detail
-    def _history(self, table: str, keys: DataFrame) -> DataFrame:
-        hist = self.table(f"history_{table}")
-        if hist is None:
+    def _history(self, table: str, keys: DataFrame | None) -> DataFrame:
+        """All versions of some documents, or of all if ``keys`` is None."""
+        if self._meta(f"history_{table}") is None:
             return self.spark.createDataFrame([], "object_id STRING, object_value STRING, loaded_at TIMESTAMP_NTZ")
-        return hist.join(keys, "object_id", "left_semi")
-
-    def _empty_keys(self) -> DataFrame:
-        return self.spark.createDataFrame([], "object_id STRING")
+        if keys is None:
+            return self.table(f"history_{table}")
+        near = self._parts_of(keys, bucket("object_id", buckets=self.buckets))
+        return self._near(f"history_{table}", near).join(keys, "object_id", "left_semi")
+
+    def _rows(self, name: str, keys: DataFrame | None) -> DataFrame:
+        """A table's rows of some keys, read from the partitions that may hold them; all rows if ``keys`` is None."""
+        if keys is None:
+            return self.table(name)
+        near = self._parts_of(keys, bucket(*keys.columns, buckets=self.buckets))
+        return self.store.read(name, self._meta(name), near).join(keys, keys.columns, "left_semi")
+
+    def _changed(self, name: str, *columns: str) -> DataFrame:
+        """Different values in the rows of a table that this run changed."""
+        change = self.changes.get(name)
+        if change is None:
+            return self.table(name).select(*columns).limit(0)
+        return change.select(*columns).distinct()
 
     def _detail(self) -> dict[str, dict]:
         """Re-derive the detail rows of keys staged since the last detail run; returns the new cursors."""
@@ -269,174 +343,162 @@ class Warehouse:
         sources = {table: f"history_{table}" for table in config.DOCUMENT_TABLES} | {config.BONUS_EVENTS: EVENT_ORDERS}
         if after and not any(self._runs(name, after) for name in sources.values()):
             return {}
-        received = {table: self._received(name, after) for table, name in sources.items()}
-        touched = {table: rows.select("object_id").distinct() for table, rows in received.items() if rows is not None}
-        none = self._empty_keys()
-        t_users = touched.get(config.ORDER_USERS, none)
-        t_couriers = touched.get(config.COURIERS, none)
-        t_rest = touched.get(config.RESTAURANTS, none)
-
-        m_users = DetailModel(Landing({config.ORDER_USERS: self._history(config.ORDER_USERS, t_users)}),
-                              since=self.since, materialize=False)
-        self._merge("dim_users", m_users.dim_users, t_users.select(F.col("object_id").alias("user_id")))
-
-        m_cour = DetailModel(Landing({config.COURIERS: self._history(config.COURIERS, t_couriers)}),
-                             since=self.since, materialize=False)
-        self._merge("dim_couriers", m_cour.dim_couriers, t_couriers.select(F.col("object_id").alias("courier_id")))
-
-        m_rest = DetailModel(Landing({config.RESTAURANTS: self._history(config.RESTAURANTS, t_rest)}),
-                             since=self.since, materialize=False)
-        rest_keys = t_rest.select(F.col("object_id").alias("restaurant_id"))
-        self._merge("dim_restaurants", m_rest.dim_restaurants, rest_keys, on=["restaurant_id"])
-        menus = m_rest.restaurant_versions.select(F.col("object_id").alias("restaurant_id"), F.inline("menu"))
+        none = self.spark.createDataFrame([], "object_id STRING")
+
+        def touched(table: str) -> DataFrame:
+            rows = self._received(sources[table], after)
+            return none if rows is None else rows.select("object_id").distinct()
+
+        def model(tables: dict[str, DataFrame], **dims: DataFrame) -> DetailModel:
+            return DetailModel(Landing(tables), since=self.since, materialize=False, dims=dims)
+
+        def history(table: str, keys: DataFrame) -> DataFrame:
+            return self._history(table, keys if after else None)
+
+        users, couriers = touched(config.ORDER_USERS), touched(config.COURIERS)
+        if not after or self._runs(sources[config.ORDER_USERS], after):
+            m = model({config.ORDER_USERS: history(config.ORDER_USERS, users)})
+            self._merge("dim_users", m.dim_users, users.select(F.col("object_id").alias("user_id")))
+        if not after or self._runs(sources[config.COURIERS], after):
+            m = model({config.COURIERS: history(config.COURIERS, couriers)})
+            self._merge("dim_couriers", m.dim_couriers, couriers.select(F.col("object_id").alias("courier_id")))
+        if not after or self._runs(sources[config.RESTAURANTS], after):
+            self._restaurants(touched(config.RESTAURANTS), history, model)
+        self._orders_and_deliveries(after, touched, none)
+        return self._reached(DETAIL_TABLES)
+
+    def _restaurants(self, touched: DataFrame, history, model) -> None:
+        """Versions of restaurants, and of every product that these ever listed."""
+        m = model({config.RESTAURANTS: history(config.RESTAURANTS, touched)})
+        keys = touched.select(F.col("object_id").alias("restaurant_id"))
+        self._merge("dim_restaurants", m.dim_restaurants, keys, on=["restaurant_id"])
+        menus = m.restaurant_versions.select(F.col("object_id").alias("restaurant_id"), F.inline("menu"))
         self._append(MENUS, menus.where(F.col("product_id").isNotNull()).select("restaurant_id", "product_id").distinct())
         menus = self._received(MENUS, 0)
-        product_keys = menus.join(rest_keys, "restaurant_id", "left_semi").select("product_id").distinct()
+        products = menus.join(keys, "restaurant_id", "left_semi").select("product_id").distinct()
         # Other restaurants may sell these products too; a product's versions follow all its menus.
-        sellers = menus.join(product_keys, "product_id", "left_semi").select(F.col("restaurant_id").alias("object_id"))
-        m_prod = DetailModel(Landing({config.RESTAURANTS: self._history(config.RESTAURANTS, sellers.distinct())}),
-                             since=self.since, materialize=False, dims={"dim_restaurants": self.table("dim_restaurants")})
-        self._merge("dim_products", m_prod.dim_products.join(product_keys, "product_id", "left_semi"), product_keys, on=["product_id"])
-
-        # Orders to re-derive: new versions, late bonus events, pending
-        # orders, and orders whose restaurant or product versions changed.
-        t_orders = touched.get(config.ORDERS, none).union(touched.get(config.BONUS_EVENTS, none))
-        pending = self.table("pending")
-        old_orders = self.table("dim_orders")
-        old_sales = self.table("fact_product_sales")
-        if pending is not None:
-            t_orders = t_orders.union(pending.where(F.col("entity") == "order").select(F.col("entity_key").alias("object_id")))
-            t_orders = t_orders.union(
-                pending.where(F.col("entity") == "order_line").select(
-                    F.split("entity_key", r"\|").getItem(0).alias("object_id")
-                )
-            )
-        if old_orders is not None:
-            t_orders = t_orders.union(old_orders.join(rest_keys, "restaurant_id", "left_semi").select(F.col("order_key").alias("object_id")))
-        if old_sales is not None:
-            t_orders = t_orders.union(old_sales.join(product_keys, "product_id", "left_semi").select(F.col("order_key").alias("object_id")))
-        t_orders = t_orders.distinct()
-
+        sellers = menus.join(products, "product_id", "left_semi").select(F.col("restaurant_id").alias("object_id")).distinct()
+        m = model({config.RESTAURANTS: history(config.RESTAURANTS, sellers)}, dim_restaurants=self.table("dim_restaurants"))
+        self._merge("dim_products", m.dim_products.join(products, "product_id", "left_semi"), products, on=["product_id"])
+
+    def _orders_and_deliveries(self, after: int, touched, none: DataFrame) -> None:
+        """Orders, deliveries and both facts, and what their changes add to the marts' sums."""
+        # Orders to re-derive: new versions, late bonus events, pending orders, and orders whose restaurant or
+        # product versions changed.
+        orders, deliveries = touched(config.ORDERS).union(touched(config.BONUS_EVENTS)), touched(config.DELIVERIES)
+        first = self._meta("dim_orders") is None
+        if not first:
+            pending = self.table("pending")
+            waiting = lambda entity, key: pending.where(F.col("entity") == entity).select(key.alias("object_id"))
+            orders = orders.union(waiting("order", F.col("entity_key")))
+            orders = orders.union(waiting("order_line", F.split("entity_key", r"\|").getItem(0)))
+            deliveries = deliveries.union(waiting("delivery", F.col("entity_key")))
+            for name, key in (("dim_restaurants", "restaurant_id"), ("dim_products", "product_id")):
+                if self.changes.get(name) is not None and not self.changes[name].isEmpty():
+                    of = self.table("dim_orders" if key == "restaurant_id" else "fact_product_sales")
+                    orders = orders.union(of.join(self._changed(name, key), key, "left_semi").select(F.col("order_key").alias("object_id")))
+        orders = self._fixed(orders.distinct())
+        order_keys = orders.select(F.col("object_id").alias("order_key"))
         events = self.table("stage_bonus_events")
-        ev_for_orders = (
-            events.join(t_orders.select(F.col("object_id").alias("order_id")), "order_id", "left_semi").drop("order_id")
-            if events is not None
-            else self.spark.createDataFrame([], "id BIGINT, event_ts TIMESTAMP_NTZ, event_type STRING, event_value STRING")
+        if events is None:
+            events = self.spark.createDataFrame([], "id BIGINT, event_ts TIMESTAMP_NTZ, event_type STRING, event_value STRING")
+        elif not first:
+            events = events.join(orders.withColumnRenamed("object_id", "order_id"), "order_id", "left_semi").drop("order_id")
+        dims = {name: self.table(name) for name in ("dim_users", "dim_restaurants", "dim_products")}
+        m = DetailModel(
+            Landing({config.ORDERS: self._history(config.ORDERS, None if first else orders), config.BONUS_EVENTS: events}),
+            since=self.since, as_written=self.as_written, dims=dims,
         )
-        m_orders = DetailModel(
-            Landing({config.ORDERS: self._history(config.ORDERS, t_orders), config.BONUS_EVENTS: ev_for_orders}),
-            since=self.since,
-            as_written=self.as_written,
-            dims={
-                "dim_users": self.table("dim_users"),
-                "dim_restaurants": self.table("dim_restaurants"),
-                "dim_products": self.table("dim_products"),
-            },
-        )
-        order_keys = t_orders.select(F.col("object_id").alias("order_key"))
-        # Periods the old rows of these orders sat in, before they change.
-        old_days = (
-            old_orders.join(order_keys, "order_key", "left_semi").select(F.to_date("order_ts").alias("d"))
-            if old_orders is not None
-            else None
-        )
-        new_orders = m_orders.dim_orders
-        self._merge("dim_orders", new_orders, order_keys)
-        sales = m_orders.sales.where(F.col("lines") > 0).select(
+        some = None if first else order_keys
+        sums = lambda: marts.settlement_sums(self._rows("dim_orders", some), self._rows("fact_product_sales", some))
+        before = None if first else sums()
+        self._merge("dim_orders", m.dim_orders, order_keys)
+        sales = m.sales.where(F.col("lines") > 0).select(
             "order_key", "product_id", "product_count", "product_price", "total_sum", "bonus_payment", "bonus_grant",
             F.col("settlement_date").alias("order_date"),
         )
         self._merge("fact_product_sales", sales, order_keys, on=["order_key"])
-        ts = m_orders.dim_timestamps
-        old_ts = self.table("dim_timestamps")
-        if old_ts is not None:
-            ts = ts.join(old_ts.select("ts"), "ts", "left_anti")
-        self._merge("dim_timestamps", ts, ts.select("ts"))
-
-        # Deliveries to re-derive: new versions, pending ones, and those of
-        # re-derived orders (an order can enter or leave dim_orders).
-        t_deliv = touched.get(config.DELIVERIES, none)
-        if pending is not None:
-            t_deliv = t_deliv.union(pending.where(F.col("entity") == "delivery").select(F.col("entity_key").alias("object_id")))
-        old_facts = self.table("fact_order_deliveries")
-        old_ddl = self.table("dim_deliveries")
-        if old_facts is not None:
-            t_deliv = t_deliv.union(old_facts.join(order_keys, "order_key", "left_semi").select(F.col("delivery_id").alias("object_id")))
-        t_deliv = t_deliv.distinct()
-        deliv_keys = t_deliv.select(F.col("object_id").alias("delivery_id"))
-        m_deliv = DetailModel(
-            Landing({config.DELIVERIES: self._history(config.DELIVERIES, t_deliv)}),
-            since=self.since,
-            dims={"dim_couriers": self.table("dim_couriers"), "dim_orders": self.table("dim_orders")},
+        self._append(SALES_CHANGES, _difference(sums(), before, marts.SETTLEMENT_KEYS))
+        self._add_new("dim_timestamps", m.dim_timestamps)
+
+        # Deliveries to re-derive: new versions, pending ones, and those of orders that entered or left dim_orders.
+        if not first:
+            moved = self._changed("dim_orders", "order_key")
+            of_orders = self.table("fact_order_deliveries").join(moved, "order_key", "left_semi")
+            deliveries = deliveries.union(of_orders.select(F.col("delivery_id").alias("object_id")))
+        deliveries = self._fixed(deliveries.distinct())
+        delivery_keys = deliveries.select(F.col("object_id").alias("delivery_id"))
+        md = DetailModel(
+            Landing({config.DELIVERIES: self._history(config.DELIVERIES, None if first else deliveries)}),
+            since=self.since, dims={"dim_couriers": self.table("dim_couriers"), "dim_orders": self.table("dim_orders")},
         )
-        old_ledger_rows = None
-        if old_facts is not None and old_ddl is not None:
-            old_ledger_rows = marts.ledger_groups(old_facts.join(deliv_keys, "delivery_id", "left_semi"), old_ddl)
-        addresses = m_deliv.dim_addresses
-        old_addr = self.table("dim_addresses")
-        if old_addr is not None:
-            addresses = addresses.join(old_addr, ["street_name", "house_num", "flat_num"], "left_anti")
-        self._merge("dim_addresses", addresses, addresses)
-        self._merge("dim_deliveries", m_deliv.dim_deliveries, deliv_keys)
-        self._merge("fact_order_deliveries", m_deliv.fact_order_deliveries, deliv_keys, on=["delivery_id"])
+        some = None if first else delivery_keys
+        rows = lambda: marts.ledger_groups(self._rows("fact_order_deliveries", some), self._rows("dim_deliveries", some))
+        before = None if first else marts.ledger_sums(rows())
+        self._add_new("dim_addresses", md.dim_addresses)
+        self._merge("dim_deliveries", md.dim_deliveries, delivery_keys)
+        self._merge("fact_order_deliveries", md.fact_order_deliveries, delivery_keys, on=["delivery_id"])
+        change = _difference(marts.ledger_sums(rows()), before, marts.LEDGER_KEYS)
+        if not first:  # a renamed courier changes the name in every month
+            change = change.unionByName(self._changed("dim_couriers", "courier_id"), allowMissingColumns=True)
+        self._append(LEDGER_CHANGES, change)
 
         # Pending candidates of this run replace those of the touched keys.
-        new_pending = m_orders.pending.where(F.col("entity") != "delivery").unionByName(
-            m_deliv.pending.where(F.col("entity") == "delivery")
-        )
-        pend_keys = order_keys.select(F.lit("order").alias("entity"), F.col("order_key").alias("entity_key"))
-        line_keys = None
-        if pending is not None:
-            line_keys = pending.where(F.col("entity") == "order_line").join(
-                order_keys, F.split("entity_key", r"\|").getItem(0) == F.col("order_key"), "left_semi"
-            ).select("entity", "entity_key")
-        touched_pending = pend_keys.unionByName(
-            deliv_keys.select(F.lit("delivery").alias("entity"), F.col("delivery_id").alias("entity_key"))
+        new_pending = m.pending.where(F.col("entity") != "delivery").unionByName(md.pending.where(F.col("entity") == "delivery"))
+        keys = order_keys.select(F.lit("order").alias("entity"), F.col("order_key").alias("entity_key")).unionByName(
+            delivery_keys.select(F.lit("delivery").alias("entity"), F.col("delivery_id").alias("entity_key"))
         ).unionByName(new_pending.select("entity", "entity_key"))
-        if line_keys is not None:
-            touched_pending = touched_pending.unionByName(line_keys)
-        self._merge("pending", new_pending, touched_pending, on=["entity", "entity_key"])
-
-        new_days = new_orders.select(F.to_date("order_ts").alias("d"))
-        days = new_days if old_days is None else new_days.union(old_days)
-        new_ledger_rows = marts.ledger_groups(self.table("fact_order_deliveries").join(deliv_keys, "delivery_id", "left_semi"), self.table("dim_deliveries"))
-        months = new_ledger_rows.select("courier_id", "settlement_year", "settlement_month")
-        if old_ledger_rows is not None:
-            months = months.union(old_ledger_rows.select("courier_id", "settlement_year", "settlement_month"))
-        # A renamed courier changes the name on every month of that courier.
-        all_rows = marts.ledger_groups(self.table("fact_order_deliveries"), self.table("dim_deliveries"))
-        renamed = all_rows.join(t_couriers.select(F.col("object_id").alias("courier_id")), "courier_id", "left_semi")
-        months = months.union(renamed.select("courier_id", "settlement_year", "settlement_month"))
-        days = days.where(F.col("d").isNotNull()).distinct()
-        self._append(CHANGED_PERIODS, months.distinct().unionByName(days, allowMissingColumns=True))
-        return self._reached(DETAIL_TABLES)
+        if not first:
+            lines = pending.where(F.col("entity") == "order_line")
+            lines = lines.join(order_keys, F.split("entity_key", r"\|").getItem(0) == F.col("order_key"), "left_semi")
+            keys = keys.unionByName(lines.select("entity", "entity_key"))
+        self._merge("pending", new_pending, keys, on=["entity", "entity_key"])
+
+    def _add_new(self, name: str, rows: DataFrame) -> None:
+        """Add the rows that an insert-only table doesn't hold yet."""
+        if self._meta(name) is not None:
+            rows = self._fixed(rows)
+            old = self.store.read(name, self._meta(name), self._parts_of(rows, self._part(name)))
+            rows = rows.join(old, list(TABLES[name].key), "left_anti")
+        self._merge(name, rows, rows)
 
     # -------------------------------------------------------------- marts
     def _marts(self) -> dict[str, dict]:
-        """Restate the periods changed since the last mart run; returns the new cursors."""
+        """Add what changed since the last mart run to the stored sums and restate their periods; returns the new cursors."""
         after = self._loaded_to(MART_TABLES)
-        periods = self._received(CHANGED_PERIODS, after)
-        if periods is None or after and not self._runs(CHANGED_PERIODS, after):
+        if self._meta(SALES_CHANGES) is None or after and not self._runs(SALES_CHANGES, after):
             return {}
-        days = periods.where(F.col("d").isNotNull()).select("d").distinct()
-        orders = self.table("dim_orders").join(
-            days, F.to_date(F.col("order_ts")) == days.d, "left_semi"
-        )
-        facts = self.table("fact_product_sales").join(orders.select("order_key"), "order_key", "left_semi")
-        report = marts.settlement_report(orders, facts.drop("order_date"), self.table("dim_restaurants"), self.as_written)
-        self._merge("settlement_report", report, days.select(F.col("d").alias("settlement_date")), on=["settlement_date"])
-
-        months = periods.where(F.col("d").isNull()).drop("d").distinct()
-        rows = marts.ledger_groups(self.table("fact_order_deliveries"), self.table("dim_deliveries"))
-        rows = rows.join(months, ["courier_id", "settlement_year", "settlement_month"], "left_semi")
-        ledger = marts.ledger_from_rows(rows, self.table("dim_couriers"), self.as_written)
-        self._merge("courier_ledger", ledger, months)
+        change = self._received(SALES_CHANGES, after)
+        groups = self._add_sums("settlement_sums", change, "closed")
+        report = marts.settlement_from_sums(self._groups("settlement_sums", groups), self.table("dim_restaurants"), self.as_written)
+        self._merge("settlement_report", report, groups)
+
+        change = self._received(LEDGER_CHANGES, after)
+        groups = self._add_sums("courier_sums", change.where(F.col("n").isNotNull()), "n")
+        renamed = change.where(F.col("n").isNull()).select("courier_id").distinct()
+        groups = groups.union(self.table("courier_sums").join(renamed, "courier_id", "left_semi").select(*marts.LEDGER_KEYS)).distinct()
+        groups = self._fixed(groups)
+        ledger = marts.ledger_from_sums(self._groups("courier_sums", groups), self.table("dim_couriers"), self.as_written)
+        self._merge("courier_ledger", ledger, groups)
         return self._reached(MART_TABLES)
 
+    def _add_sums(self, name: str, change: DataFrame, count: str) -> DataFrame:
+        """Add changes to the stored sums of their groups; a group whose ``count`` falls to 0 goes. Returns the groups."""
+        keys = list(TABLES[name].key)
+        change = self._fixed(_total(change, keys))
+        groups = change.select(*keys)
+        sums = change if self._meta(name) is None else _total(self._groups(name, groups).unionByName(change), keys)
+        self._merge(name, sums.where(F.col(count) > 0), groups)
+        return groups
+
+    def _groups(self, name: str, groups: DataFrame) -> DataFrame:
+        """Stored sums of some groups, read from their months only."""
+        return self.store.read(name, self._meta(name), self._parts_of(groups, self._part(name))).join(groups, groups.columns, "left_semi")
+
     # ---------------------------------------------------------------- run
     def load(self, batch: Landing, arrival_to: dt.datetime | None = None, layers=("stage", "detail", "marts")) -> None:
         """One run over a batch of landed rows: staging, then (by default) detail and marts."""
-        self._new = {}
+        self._new, self.changes = {}, {}
         self.store.begin()
         self._stage(batch)
         reached = self._later_layers(layers)
@@ -445,7 +507,7 @@ class Warehouse:
 
     def run(self, *layers: str) -> bool:
         """Bring "detail", "marts" or both up to date from stored tables; False if nothing was new."""
-        self._new = {}
+        self._new, self.changes = {}, {}
         self.store.begin()
         reached = self._later_layers(layers)
         if reached:
