@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from builders import courier, delivery, doc_rows, landing, order, restaurant
+from builders import courier, delivery, doc_rows, landing, order, restaurant, user
 from pyspark.sql import functions as F
 
 from tiffin import config
@@ -89,3 +89,27 @@ def test_every_rejected_row_is_returned_once_with_its_reasons(spark):
         ("dim_couriers", "c2", "bad_name"), ("dim_deliveries", long_id, "too_long"), ("dim_products", "p2", "negative_amount"),
         ("dim_timestamps", "o2", "bad_year"), ("fact_order_deliveries", "d3", "negative_amount"),
     ]
+
+
+def test_fractions_are_counted_exactly_or_rejected(spark):
+    # Made-up documents: 2.5 portions as number and as text, a rating of 4.7, and an amount that rounds only once.
+    when = "2022-03-01 12:00:00"
+    rows = landing(
+        spark,
+        **{
+            config.ORDER_USERS: doc_rows(user("u1")),
+            config.RESTAURANTS: doc_rows(restaurant("r1", "One", [("p1", 1.00499999), ("p2", 10)])),
+            config.ORDERS: doc_rows(order("o1", "u1", "r1", when, "CLOSED", [("p1", 1.00499999, 1), ("p2", 10, 2.5), ("p2", "10", "2.5")])),
+            config.COURIERS: doc_rows(courier("c1", "Ann Lee")),
+            config.DELIVERIES: doc_rows(
+                delivery("d1", "o1", "c1", when, 4.7, 50), delivery("d2", "o1", "c1", when, "4", 51.00499999), delivery("d3", "o1", "c1", when, 5.0, 51.004)
+            ),
+        },
+    )
+    m = DetailModel(rows)
+    assert {r.product_id: r.product_price for r in m.dim_products.collect()} == {"p1": Decimal("1.00"), "p2": Decimal("10.00")}
+    sales = {r.product_id: (r.product_count, r.total_sum) for r in m.fact_product_sales.collect()}
+    assert sales == {"p1": (1, Decimal("1.00")), "p2": (5, Decimal("50.00"))}
+    assert {r.delivery_id: (r.rate, r.order_total_sum) for r in m.fact_order_deliveries.collect()} == {"d2": (4, Decimal("51.00")), "d3": (5, Decimal("51.00"))}
+    differences = {r.delivery_id: r["diff"] for r in quality.order_total_reconciliation(rows).collect()}
+    assert differences == {"d1": Decimal("-1.00500"), "d3": Decimal("-0.00100")}

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
+from builders import courier, delivery, doc_rows, landing, order, restaurant, user
 from tiffin import config
 from tiffin import queries as Q
+from tiffin.operators.tables import TableStore
 from tiffin.plans import marts
 from tiffin.plans.warehouse import DETAIL_TABLES, Warehouse
 from tiffin.sources.landing import ARRIVAL, Landing
@@ -104,3 +106,48 @@ def test_layers_run_on_their_own_from_their_cursors(spark, odd, scratch):
     tables = dict(wh.store.tables)
     assert not wh.run("detail", "marts")  # nothing new, nothing written
     assert Warehouse(spark, root).store.tables == tables
+
+
+def test_a_small_batch_reads_and_writes_its_own_partitions(spark, scratch, monkeypatch):
+    # Made-up documents: forty closed orders over four months, each delivered.
+    when = [f"2022-0{3 + i % 4}-1{i % 9} 12:00:00" for i in range(40)]
+    sold = [order(f"o{i}", "u1", "r1", w, "CLOSED", [("p1", 100, 1)]) for i, w in enumerate(when)]
+    start = {
+        config.ORDER_USERS: doc_rows(user("u1")), config.COURIERS: doc_rows(courier("c1", "Ann Lee")),
+        config.RESTAURANTS: doc_rows(restaurant("r1", "One", [("p1", 100)])), config.ORDERS: doc_rows(*sold),
+        config.DELIVERIES: doc_rows(*[delivery(f"d{i}", f"o{i}", "c1", w, 5, 100) for i, w in enumerate(when)]),
+    }
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.load(landing(spark, **start))
+    parts = {name: meta["parts"] for name, meta in wh.store.tables.items()}
+
+    # A refetch with its keys in another order touches nothing but the history.
+    key, document, _ = sold[3]
+    again = (key, dict(reversed(document.items())), "2022-09-01 00:00:00")
+    wh.load(landing(spark, **{config.ORDERS: doc_rows(again)}))
+    changed = {name for name, meta in wh.store.tables.items() if meta["parts"] != parts[name]}
+    assert changed == {f"history_{config.ORDERS}"} and wh.changed_keys().count() == 0
+
+    # One cancelled order: a partition of each table that it is in, and no more is read of the large tables.
+    reads, read = {}, TableStore.read
+
+    def noted(self, name, meta=None, parts=None):
+        reads.setdefault(name, []).append(len((meta or self.tables[name])["parts"]) if parts is None else len(set(parts)))
+        return read(self, name, meta, parts)
+
+    monkeypatch.setattr(TableStore, "read", noted)
+    parts = {name: meta["parts"] for name, meta in wh.store.tables.items()}
+    cancelled = order("o3", "u1", "r1", when[3], "CANCELLED", [("p1", 100, 1)], "2022-09-02 00:00:00")
+    wh.load(landing(spark, **{config.ORDERS: doc_rows(cancelled)}))
+    monkeypatch.undo()
+    for name in ("stage_orders", "dim_orders", "fact_product_sales", "settlement_sums", "settlement_report"):
+        now = wh.store.tables[name]["parts"]
+        assert len({p for p in {*now, *parts[name]} if now.get(p) != parts[name].get(p)}) == 1, name
+    assert max(reads["fact_product_sales"]) == 1 and max(reads["settlement_sums"]) == 1 and len(parts["fact_product_sales"]) > 5
+    unchanged = ("dim_users", "dim_products", "dim_restaurants", "dim_couriers", "fact_order_deliveries", "courier_sums", "courier_ledger")
+    assert all(wh.store.tables[name]["parts"] == parts[name] for name in unchanged)
+    day = when[3][:10]
+    assert {tuple(r) for r in wh.changed_keys().collect()} == {
+        ("dim_orders", "o3", "update"), ("fact_product_sales", "o3|p1", "delete"),
+        ("settlement_report", f"r1|2022-01-01 00:00:00.000000|{day}", "update" if when.count(when[3]) > 1 else "delete"),
+    }

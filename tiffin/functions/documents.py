@@ -93,6 +93,12 @@ def get(doc: Column | str, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(_col(doc), path, type_)
 
 
+def get_whole(doc: Column | str, path: str, type_: str = "int") -> Column:
+    """Whole number at a JSON path; NULL for a number with a fraction."""
+    number = get(doc, path, "decimal(38,10)")
+    return F.when(number == F.floor(number), number.try_cast(type_))
+
+
 def present(doc: Column | str, path: str) -> Column:
     """True when the path exists and holds something other than JSON null."""
     value = F.try_variant_get(_col(doc), path, "variant")

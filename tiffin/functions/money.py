@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(14,2)"
 AMOUNT = "decimal(19,5)"
+READ = "decimal(20,8)"  # amounts as documents have them; rounding waits until the end
+QUANTITY = "decimal(17,5)"
 
 
 def dec(value: str | int | Decimal) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin import config
 from tiffin.functions import documents as J
+from tiffin.functions import money
 
 # Order of a key's versions: document time, then arrival, then text.
 VERSION_ORDER = ("doc_ts", "loaded_at", "object_value")
@@ -111,7 +112,7 @@ def restaurant_fields(versions: DataFrame) -> DataFrame:
             (i + 1).alias("item_no"),
             J.get_id(x, "$._id").alias("product_id"),
             J.get(x, "$.name").alias("product_name"),
-            J.get(x, "$.price", "decimal(19,5)").alias("price"),
+            J.get(x, "$.price", money.READ).alias("price"),
             J.present(x, "$.price").alias("price_present"),
         ),
     )
@@ -130,8 +131,8 @@ def order_fields(versions: DataFrame) -> DataFrame:
             (i + 1).alias("line_no"),
             J.get_id(x, "$.id").alias("product_id"),
             J.get(x, "$.name").alias("product_name"),
-            J.get(x, "$.quantity", "int").alias("quantity"),
-            J.get(x, "$.price", "decimal(19,5)").alias("price"),
+            J.get(x, "$.quantity", money.QUANTITY).alias("quantity"),
+            J.get(x, "$.price", money.READ).alias("price"),
         ),
     )
     return versions.select(
@@ -161,9 +162,9 @@ def delivery_fields(versions: DataFrame) -> DataFrame:
         J.get_id("doc", "$.courier_id").alias("courier_id"),
         J.get("doc", "$.address").alias("address"),
         J.get_time("doc", "$.delivery_ts").alias("delivery_ts"),
-        J.get("doc", "$.rate", "smallint").alias("rate"),
-        J.get("doc", "$.sum", "decimal(19,5)").alias("sum"),
-        J.get("doc", "$.tip_sum", "decimal(19,5)").alias("tip_sum"),
+        J.get_whole("doc", "$.rate", "smallint").alias("rate"),
+        J.get("doc", "$.sum", money.READ).alias("sum"),
+        J.get("doc", "$.tip_sum", money.READ).alias("tip_sum"),
     )
 
 
@@ -181,9 +182,9 @@ def bonus_transactions(events: DataFrame) -> DataFrame:
         lambda x, i: F.struct(
             (i + 1).alias("payment_no"),
             J.get_id(x, "$.product_id").alias("product_id"),
-            J.get(x, "$.bonus_payment", "decimal(19,5)").alias("bonus_payment"),
-            J.get(x, "$.bonus_grant", "decimal(19,5)").alias("bonus_grant"),
-            J.get(x, "$.product_cost", "decimal(19,5)").alias("product_cost"),
+            J.get(x, "$.bonus_payment", money.READ).alias("bonus_payment"),
+            J.get(x, "$.bonus_grant", money.READ).alias("bonus_grant"),
+            J.get(x, "$.product_cost", money.READ).alias("product_cost"),
         ),
     )
     return ev.select(

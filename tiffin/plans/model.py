@@ -460,8 +460,8 @@ class DetailModel:
         ev = D.bonus_transactions(self.landing[config.BONUS_EVENTS])
         lines = ev.select("id", "order_id", F.inline("payments"))
         return lines.groupBy("order_id", "product_id").agg(
-            F.sum("bonus_payment").cast(money.AMOUNT).alias("bonus_payment"),
-            F.sum("bonus_grant").cast(money.AMOUNT).alias("bonus_grant"),
+            F.sum("bonus_payment").alias("bonus_payment"),
+            F.sum("bonus_grant").alias("bonus_grant"),
             F.count_distinct("id").alias("events"),
         )
 
@@ -516,7 +516,7 @@ class DetailModel:
             "restaurant_active_from",
             F.to_date("order_ts").alias("settlement_date"),
             "lines",
-            F.col("product_count").cast("int").alias("product_count"),
+            F.round("product_count").cast("int").alias("product_count"),
             money.cents(F.col("price")).alias("product_price"),
             money.cents(F.col("total")).alias("total_sum"),
             money.cents(pay).alias("bonus_payment"),

@@ -308,11 +308,9 @@ def order_total_reconciliation(landing: Landing) -> DataFrame:
     """Delivered orders whose delivery sum differs from their lines' total."""
     orders = D.latest(D.order_fields(D.valid_versions(landing[config.ORDERS])))
     deliveries = D.latest(D.delivery_fields(D.valid_versions(landing[config.DELIVERIES])))
-    line_total = F.aggregate(
-        F.coalesce(F.col("items"), F.array().cast("array<struct<line_no:int,product_id:string,product_name:string,quantity:int,price:decimal(19,5)>>")),
-        F.lit(0).cast("decimal(38,5)"),
-        lambda acc, x: acc + F.coalesce(x["quantity"] * x["price"], F.lit(0)).cast("decimal(38,5)"),
-    )
+    exact = "decimal(38,8)"
+    amounts = F.transform("items", lambda x: F.coalesce((x["quantity"] * x["price"]).cast(exact), F.lit(0)).cast(exact))
+    line_total = F.aggregate(F.coalesce(amounts, F.array().cast(f"array<{exact}>")), F.lit(0).cast(exact), lambda acc, x: (acc + x).cast(exact))
     totals = orders.select(F.col("object_id").alias("_ok"), line_total.alias("lines_total"))
     j = deliveries.join(totals, deliveries.order_id == totals._ok)
     diff = F.col("sum") - F.col("lines_total")

@@ -11,7 +11,7 @@ Bonus-system tables are copied by id above a keyset cursor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import documents as J
@@ -88,11 +88,6 @@ def rank_rejects(ranks: DataFrame) -> DataFrame:
     return ranks.select("id", reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 
-def _whole(number: Column) -> Column:
-    """An integer, or NULL for a number with a fraction."""
-    return F.when(number == F.floor(number), number.try_cast("int"))
-
-
 def order_lines(staged_orders: DataFrame) -> DataFrame:
     """Staged orders flattened to one row per element of order_items.
 
@@ -106,7 +101,7 @@ def order_lines(staged_orders: DataFrame) -> DataFrame:
             (i + 1).alias("line_no"),
             J.get_id(x, "$.id").alias("product_id"),
             J.get(x, "$.name").alias("product_name"),
-            _whole(J.get(x, "$.quantity", "decimal(38,10)")).alias("quantity"),
+            J.get_whole(x, "$.quantity").alias("quantity"),
             J.get(x, "$.price", "decimal(19,5)").alias("price"),
         ),
     )

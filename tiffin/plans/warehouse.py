@@ -83,6 +83,12 @@ def month_of(col: Column) -> Column:
     return (F.year(col) * 100 + F.month(col)).cast("int")
 
 
+def _as_text(rows: DataFrame, column: str) -> Column:
+    """A key column as text, times with microseconds."""
+    is_time = rows.schema[column].dataType.typeName().startswith("timestamp")
+    return F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS") if is_time else F.col(column).cast("string")
+
+
 def _total(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The sum of every other column per key, in that column's own type."""
     measures = [f for f in rows.schema.fields if f.name not in keys]
@@ -127,6 +133,7 @@ TABLES = {
     "stage_bonus_ranks": _Table(("id",)),
     "stage_bonus_events": _Table(("id",)),
 }
+KEPT_DATES = {"fact_product_sales": ("order_date",)}  # stored beside the columns of the table itself
 CHANGE = "_change"  # 1 for a row that came, -1 for one that went
 
 
@@ -543,6 +550,19 @@ class Warehouse:
         return out
 
     # ------------------------------------------------------------ results
+    def changed_keys(self) -> DataFrame:
+        """``table_name, row_key, change`` for each detail and mart row that the last run added, changed or removed."""
+        out = self.spark.createDataFrame([], "table_name STRING, row_key STRING, change STRING")
+        for name in (*DETAIL_TABLES, *MART_TABLES):
+            if name not in self.changes:
+                continue
+            rows, key = self.changes[name].drop(*KEPT_DATES.get(name, ())), list(TABLES[name].key)
+            rows = rows.groupBy(*[c for c in rows.columns if c != CHANGE]).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
+            text = F.concat_ws("|", *[F.coalesce(_as_text(rows, c), F.lit("")) for c in key])
+            change = F.when(F.min(CHANGE) > 0, "insert").when(F.max(CHANGE) < 0, "delete").otherwise("update")
+            out = out.unionByName(rows.groupBy(text.alias("row_key")).agg(change.alias("change")).withColumn("table_name", F.lit(name)))
+        return out
+
     def statistics(self) -> DataFrame:
         """(table_name, partition, row_count) of every stored partition.
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin import config
+from tiffin.functions import money
 from tiffin.operators import cursors
-from tiffin.plans import history, increments, marts, quality, staging
+from tiffin.plans import history, increments, marts, quality, reports, staging
 from tiffin.plans.model import DetailModel
 from tiffin.plans.warehouse import Warehouse
 from tiffin.session import checkpoint_dir
@@ -126,7 +128,8 @@ def fact_product_sales(spark: SparkSession, landing_dir: str, since=config.DEFAU
 
 def bonus_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Bonus paid and granted per order and product."""
-    return _model(spark, landing_dir).bonus_lines
+    amounts = {c: F.col(c).cast(money.AMOUNT) for c in ("bonus_payment", "bonus_grant")}
+    return _model(spark, landing_dir).bonus_lines.withColumns(amounts)
 
 
 # -------------------------------------------------------------------- marts
@@ -318,6 +321,29 @@ def extract_couriers_offset(spark: SparkSession, landing_dir: str, offset: int =
     return increments.extract_couriers_offset(_landing(spark, landing_dir)[config.COURIERS], offset)
 
 
+# ------------------------------------------------------------------ reports
+def payout_adjustments(spark: SparkSession, landing_dir: str, as_of: str = "2023-07-01 00:00:00", since=config.DEFAULT_SINCE) -> DataFrame:
+    """What restaurants and couriers are still owed, or were overpaid, for periods settled by ``as_of``."""
+    landing = _landing(spark, landing_dir)
+
+    def payouts(rows: Landing) -> DataFrame:
+        m = DetailModel(rows, since=since)
+        return reports.payouts(marts.settlement_from_sales(m.sales, m.dim_restaurants), marts.ledger_from_rows(m.ledger_rows, m.dim_couriers))
+
+    arrived = landing.where_arrival(lambda c: c < F.lit(as_of).cast("timestamp_ntz"))
+    return reports.payout_adjustments(payouts(arrived), payouts(landing), as_of)
+
+
+def customer_retention(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Monthly customer cohorts by first closed order: returns and spending in each later month."""
+    return reports.customer_retention(_model(spark, landing_dir, since))
+
+
+def bonus_account_statement(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly loyalty statement per bonus account, with its running net and rank."""
+    return reports.bonus_account_statement(_landing(spark, landing_dir))
+
+
 # ---------------------------------------------------------- stored warehouse
 def warehouse_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one warehouse under the session's checkpoint folder."""
@@ -345,6 +371,17 @@ def warehouse_first_load(
     return wh.table("settlement_report").select(*marts.SETTLEMENT_COLUMNS)
 
 
+def warehouse_increment(
+    spark: SparkSession, landing_dir: str, batch_from: str = "2023-12-01 00:00:00", since=config.DEFAULT_SINCE, root: str | None = None
+) -> DataFrame:
+    """Store the warehouse as of ``batch_from``, load what arrived since, and report every row that this changed."""
+    wh = Warehouse(spark, root or warehouse_root(spark, "increment"), since=since)
+    landing, start = _landing(spark, landing_dir), F.lit(batch_from).cast("timestamp_ntz")
+    wh.load(landing.where_arrival(lambda c: c < start))
+    wh.load(landing.where_arrival(lambda c: c >= start))
+    return wh.changed_keys()
+
+
 def write_layer(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
     """Load every layer into partitioned tables; the refreshed row counts per table and partition."""
     return _first_load(spark, landing_dir, since, root).statistics()
