@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from tiffin import config
 from tiffin import queries as Q
 from tiffin.operators.tables import TableStore
 from tiffin.plans import marts
-from tiffin.plans.warehouse import DETAIL_TABLES, Warehouse
+from tiffin.plans.warehouse import DETAIL_TABLES, REJECTS, Warehouse
 from tiffin.sources.landing import ARRIVAL, Landing
 
 
@@ -151,3 +152,44 @@ def test_a_small_batch_reads_and_writes_its_own_partitions(spark, scratch, monke
         ("dim_orders", "o3", "update"), ("fact_product_sales", "o3|p1", "delete"),
         ("settlement_report", f"r1|2022-01-01 00:00:00.000000|{day}", "update" if when.count(when[3]) > 1 else "delete"),
     }
+
+
+def test_rejects_and_cursors_follow_each_load(spark, scratch):
+    # Made-up documents, several of which break a rule.
+    when = "2022-03-01 12:00:00"
+    sold = order("o1", "u1", "r1", when, "CLOSED", [("p1", 100, 1)])
+    rows = {
+        config.ORDER_USERS: doc_rows(user("u1", upd="2022-01-07 08:00:00"), user("u0", upd="2021-12-31 00:00:00")),
+        config.RESTAURANTS: doc_rows(restaurant("r1", "One", [("p1", 100), ("p2", -5), ("p3", "many")])),
+        config.ORDERS: doc_rows(sold, order("o2", "u1", "r1", "1900-01-01 00:00:00", "OPEN", [], "2022-03-05 00:00:00")),
+        config.COURIERS: doc_rows(courier("c1", "Ann Lee"), courier("c2", "Ann")),
+        config.DELIVERIES: doc_rows(
+            delivery("d1", "o1", "c1", when, 5, 100), delivery("d2", "none", "c1", when, 4.5, -1, address="nowhere"), delivery("d3", "o1", "c1", when, 5, 1, address="s" * 300 + ", 7, кв. 1")
+        ),
+        config.BONUS_USERS: [(3, "u1")], config.BONUS_RANKS: [(1, "low", 0, 0), (2, "bad", -1, 0)],
+    }
+    rows[config.BONUS_RANKS] = [(i, n, Decimal(a), Decimal(b)) for i, n, a, b in rows[config.BONUS_RANKS]]
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.load(landing(spark, **rows))
+    rejects = {tuple(r) for r in wh.table("detail_rejects").select("table_name", "source_key", "reason").collect()}
+    assert rejects == {
+        ("dim_products", "p2", "negative_amount"), ("dim_products", "p3", "bad_number"), ("dim_timestamps", "o2", "bad_year"), ("dim_couriers", "c2", "bad_name"),
+        ("dim_addresses", "d2", "bad_address"), ("dim_addresses", "d3", "too_long"), ("fact_order_deliveries", "d2", "negative_amount"),
+        ("fact_order_deliveries", "d2", "bad_number"), ("stage_bonus_ranks", "2", "negative_amount"),
+    }
+    cursors = {r.workflow_key: (r.field, r.value) for r in wh.layer_cursors().collect()}
+    assert cursors == {
+        "bonussystem_users": ("last_id", "3"), "bonussystem_ranks": ("last_id", "1"), "dm_users": ("last_update_ts", "2022-01-07 08:00:00"),
+        **{name: ("last_update_ts", "2022-01-05 00:00:00") for name in ("dm_restaurants", "dm_products", "dm_couriers")},
+        **{name: ("last_update_ts", "2022-03-05 00:00:00") for name in ("dm_timestamps", "dm_orders")}, "fct_product_sales": ("last_update_ts", when),
+        **{name: ("last_update_ts", when) for name in ("dm_addresses", "dm_deliveries", "fct_order_deliveries")},
+        "dm_settlement_report": ("last_ts", "2022-03-01"), "dm_courier_ledger": ("last_ts", "2022-03-01"),
+    }
+
+    # A replay adds nothing; a corrected document takes its rejects away, and a late one leaves the cursor where it was.
+    wh.load(landing(spark, **rows))
+    assert REJECTS not in wh.changes or wh.changes[REJECTS].count() == 0
+    wh.load(landing(spark, **{config.DELIVERIES: doc_rows(delivery("d2", "o1", "c1", "2022-02-01 12:00:00", 4, 10, loaded="2022-03-02 00:00:00"))}))
+    left = {tuple(r) for r in wh.table("detail_rejects").select("table_name", "source_key", "reason").collect()}
+    assert left == {r for r in rejects if r[1] != "d2"}
+    assert wh.table("courier_ledger").count() == 2

@@ -114,13 +114,13 @@ class TableStore:
         dirs = self._settings_dirs()
         return self.spark.read.parquet(dirs[-1])
 
-    def write(self, name: str, rows: DataFrame, parts: Iterable[str] | None) -> dict:
+    def write(self, name: str, rows: DataFrame, parts: Iterable[str] | None, meta: dict | None = None) -> dict:
         """Write the given partitions of a table and return its new version.
 
         ``rows`` is the complete new content of the partitions it covers, and
         carries the partition column ``_part``. ``parts`` lists every partition
         being replaced (None: all of them); one that ``rows`` leaves empty is
-        dropped from the table.
+        dropped from the table. ``meta`` is the version to start from, if not the committed one.
         """
         path = f"{self.root}/{name}/{self._attempt()}"
         # Rebalancing by the partition column lets adaptive execution pack
@@ -128,7 +128,7 @@ class TableStore:
         rows = rows.hint("rebalance", PART)
         rows.write.partitionBy(PART).parquet(path)
         written = {d.rsplit(f"{PART}=", 1)[1]: d for d in list_dirs(self.spark, path) if f"{PART}=" in d}
-        prior = self.tables.get(name, {}) if parts is not None else {}
+        prior = (meta or self.tables.get(name, {})) if parts is not None else {}
         old = dict(prior.get("parts", {}))
         counts = dict(prior.get("counts", {}))
         for p in parts or []:
@@ -152,7 +152,3 @@ class TableStore:
             for p, n in sorted(meta.get("counts", {}).items())
         ]
 
-
-def partition_values(df: DataFrame) -> DataFrame:
-    """Distinct partition values of rows (small: one row per partition)."""
-    return df.select(F.col(PART).cast("string").alias(PART)).distinct()

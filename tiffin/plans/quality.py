@@ -397,6 +397,43 @@ def rejected_rows(model: DetailModel) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def detail_rejects(model: DetailModel, source: str) -> DataFrame:
+    """Every rule that the documents of one landing table break on their way into the detail layer.
+
+    ``source, object_id`` name the document, ``table_name, source_key`` the
+    refused row. All versions of couriers and menus count, and the latest one of
+    orders and deliveries. Rows that only wait for another row are not refused.
+    """
+
+    def broken(rows: DataFrame, table: str, key: str, *rules: tuple[Column, str]) -> DataFrame:
+        reasons = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)) for cond, reason in rules]))
+        return rows.select(
+            F.lit(source).alias("source"), "object_id", F.lit(table).alias("table_name"), F.col(key).alias("source_key"), F.explode(reasons).alias("reason")
+        )
+
+    long_key = F.char_length("object_id") > config.MAX_KEY_LEN
+    if source == config.COURIERS:
+        found = model.courier_rejects.select(
+            F.lit(source).alias("source"), "object_id", F.lit("dim_couriers").alias("table_name"), F.col("object_id").alias("source_key"), F.explode("reasons").alias("reason")
+        )
+    elif source == config.RESTAURANTS:
+        items = model.restaurant_versions.select("object_id", F.inline("menu")).where(F.col("product_id").isNotNull())
+        found = broken(items, "dim_products", "product_id", (F.col("price") < 0, "negative_amount"), (F.col("price").isNull(), "bad_number"))
+    elif source == config.ORDERS:
+        readable = F.coalesce(D.in_year_range(F.col("order_ts")), F.lit(False))
+        found = broken(model.latest_orders, "dim_timestamps", "object_id", (~readable, "bad_year"))
+    else:
+        rows = model.latest_deliveries.withColumn("addr", address_parts(F.col("address")))
+        whole = F.col("addr.street_name").isNotNull() & F.col("addr.house_num").isNotNull() & F.col("addr.flat_num").isNotNull()
+        amounts = [F.col(c) for c in ("rate", "sum", "tip_sum")]
+        low, missing = reduce(Column.__or__, [F.coalesce(c < 0, F.lit(False)) for c in amounts]), reduce(Column.__or__, [c.isNull() for c in amounts])
+        long_street = F.char_length("addr.street_name") > config.MAX_NAME_LEN
+        found = broken(rows, "dim_addresses", "object_id", (~whole, "bad_address"), (long_street, "too_long"))
+        found = found.unionByName(broken(rows, "dim_deliveries", "object_id", (long_key, "too_long")))
+        found = found.unionByName(broken(rows, "fact_order_deliveries", "object_id", (low, "negative_amount"), (missing, "bad_number")))
+    return found.distinct()
+
+
 def row_accounting(landing: Landing, model: DetailModel) -> DataFrame:
     """Outcome counts per table; every landed row gets exactly one outcome.
 

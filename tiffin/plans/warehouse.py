@@ -41,7 +41,7 @@ from tiffin import config
 from tiffin.functions import documents as J
 from tiffin.operators.tables import PART, TableStore
 from tiffin.plans import documents as D
-from tiffin.plans import marts, staging
+from tiffin.plans import marts, quality, staging
 from tiffin.plans.model import DetailModel
 from tiffin.session import checkpoint_dir
 from tiffin.sources.landing import ARRIVAL, Landing
@@ -63,6 +63,7 @@ EVENT_ORDERS = "event_orders"  # orders that newly staged bonus events refer to,
 MENUS = "menus"  # products that restaurants ever listed, by run
 SALES_CHANGES = "sales_changes"  # what each run adds to the sums of restaurant days
 LEDGER_CHANGES = "ledger_changes"  # what each run adds to the sums of courier months, and renamed couriers
+REJECTS = "detail_rejects"  # every rule broken by the current documents, with the rows refused for it
 REPEAT = "repeat"  # marks rows of a history that only repeat what their key had already
 STAGED = {
     config.ORDER_USERS: "stage_order_users",
@@ -129,10 +130,19 @@ TABLES = {
     "courier_sums": _Table(tuple(marts.LEDGER_KEYS), month="ledger"),
     "courier_ledger": _Table(tuple(marts.LEDGER_KEYS), month="ledger"),
     **{name: _Table(("object_id",)) for name in STAGED.values()},
+    REJECTS: _Table(("source", "object_id", "table_name", "source_key", "reason"), by=("object_id",)),
     "stage_bonus_users": _Table(("id",)),
     "stage_bonus_ranks": _Table(("id",)),
     "stage_bonus_events": _Table(("id",)),
 }
+#: The workflows that each document table feeds.
+WORKFLOWS = {
+    config.ORDER_USERS: ("dm_users",),
+    config.RESTAURANTS: ("dm_restaurants", "dm_products"),
+    config.ORDERS: ("dm_timestamps", "dm_orders"),
+    config.COURIERS: ("dm_couriers",),
+    config.DELIVERIES: ("dm_addresses", "dm_deliveries", "fct_order_deliveries"),
+}
 KEPT_DATES = {"fact_product_sales": ("order_date",)}  # stored beside the columns of the table itself
 CHANGE = "_change"  # 1 for a row that came, -1 for one that went
 
@@ -156,6 +166,7 @@ class Warehouse:
         self._new: dict[str, dict] = {}
         #: Per table that the last run merged into: its rows that came and went, marked by ``_change``.
         self.changes: dict[str, DataFrame] = {}
+        self._refused: list[tuple[DataFrame, DataFrame]] = []
 
     # ------------------------------------------------------------- tables
     def table(self, name: str) -> DataFrame:
@@ -211,13 +222,13 @@ class Warehouse:
         if parts:
             keep = self.store.read(name, meta, parts).join(touched, on, "left_anti").unionByName(new_rows)
             content = keep.withColumn(PART, part).where(F.col(PART).cast("string").isin(parts))
-            self._new[name] = self.store.write(name, content, parts)
+            self._new[name] = self.store.write(name, content, parts, meta)
 
     def _append(self, name: str, rows: DataFrame, label: Column | None = None, columns: tuple[str, ...] = ()) -> None:
         """Add (some columns of) rows as new partitions of this run, one per label (append-only tables)."""
         run = F.lit(str(self.store.run))
         content = rows.select(*columns or rows.columns, (run if label is None else F.concat_ws("-", run, label)).alias(PART))
-        self._new[name] = self.store.write(name, content, None if self._meta(name) is None else [])
+        self._new[name] = self.store.write(name, content, None if self._meta(name) is None else [], self._meta(name))
 
     # ------------------------------------------------------------ staging
     def _stage(self, batch: Landing) -> None:
@@ -255,6 +266,12 @@ class Warehouse:
         if config.BONUS_RANKS in batch:
             ranks = staging.stage_bonus_ranks(batch[config.BONUS_RANKS])
             self._merge("stage_bonus_ranks", ranks, batch[config.BONUS_RANKS].select("id"))
+            low = staging.rank_rejects(batch[config.BONUS_RANKS]).where(F.array_contains("reasons", "negative_amount"))
+            text, source = F.col("id").cast("string"), F.lit(config.BONUS_RANKS).alias("source")
+            self._refused.append((
+                low.select(source, text.alias("object_id"), F.lit("stage_bonus_ranks").alias("table_name"), text.alias("source_key"), F.lit("negative_amount").alias("reason")),
+                batch[config.BONUS_RANKS].select(source, text.alias("object_id")),
+            ))
         if quarantined:
             rows = reduce(DataFrame.unionByName, quarantined)
             old = self.table("quarantine")
@@ -263,6 +280,16 @@ class Warehouse:
                 rows = rows.join(old, same, "left_anti")
             self._append("quarantine", rows)
 
+    def _refuse(self, source: str, model: DetailModel, keys: DataFrame) -> None:
+        """Note what is refused of some documents; what was noted of them before no longer holds."""
+        self._refused.append((quality.detail_rejects(model, source), keys.select(F.lit(source).alias("source"), "object_id")))
+
+    def _keep_rejects(self) -> None:
+        if self._refused:
+            rows, keys = (reduce(DataFrame.unionByName, x) for x in zip(*self._refused, strict=True))
+            self._merge(REJECTS, rows.distinct(), keys, on=["source", "object_id"])
+        self._refused = []
+
     def _stage_documents(self, table: str, valid: DataFrame) -> None:
         """Add a batch's valid rows to a table's history and stage the keys they change.
 
@@ -369,16 +396,19 @@ class Warehouse:
         if not after or self._runs(sources[config.COURIERS], after):
             m = model({config.COURIERS: history(config.COURIERS, couriers)})
             self._merge("dim_couriers", m.dim_couriers, couriers.select(F.col("object_id").alias("courier_id")))
+            self._refuse(config.COURIERS, m, couriers)
         if not after or self._runs(sources[config.RESTAURANTS], after):
             self._restaurants(touched(config.RESTAURANTS), history, model)
-        self._orders_and_deliveries(after, touched, none)
-        return self._reached(DETAIL_TABLES)
+        self._orders_and_deliveries(touched)
+        staged = {t: self._rows(name, touched(t) if after else None) for t, name in STAGED.items() if self._meta(name)}
+        return self._reached(DETAIL_TABLES) | self._document_cursors(staged)
 
     def _restaurants(self, touched: DataFrame, history, model) -> None:
         """Versions of restaurants, and of every product that these ever listed."""
         m = model({config.RESTAURANTS: history(config.RESTAURANTS, touched)})
         keys = touched.select(F.col("object_id").alias("restaurant_id"))
         self._merge("dim_restaurants", m.dim_restaurants, keys, on=["restaurant_id"])
+        self._refuse(config.RESTAURANTS, m, touched)
         menus = m.restaurant_versions.select(F.col("object_id").alias("restaurant_id"), F.inline("menu"))
         self._append(MENUS, menus.where(F.col("product_id").isNotNull()).select("restaurant_id", "product_id").distinct())
         menus = self._received(MENUS, 0)
@@ -388,7 +418,7 @@ class Warehouse:
         m = model({config.RESTAURANTS: history(config.RESTAURANTS, sellers)}, dim_restaurants=self.table("dim_restaurants"))
         self._merge("dim_products", m.dim_products.join(products, "product_id", "left_semi"), products, on=["product_id"])
 
-    def _orders_and_deliveries(self, after: int, touched, none: DataFrame) -> None:
+    def _orders_and_deliveries(self, touched) -> None:
         """Orders, deliveries and both facts, and what their changes add to the marts' sums."""
         # Orders to re-derive: new versions, late bonus events, pending orders, and orders whose restaurant or
         # product versions changed.
@@ -427,6 +457,7 @@ class Warehouse:
         self._merge("fact_product_sales", sales, order_keys, on=["order_key"])
         self._append(SALES_CHANGES, _difference(sums(), before, marts.SETTLEMENT_KEYS))
         self._add_new("dim_timestamps", m.dim_timestamps)
+        self._refuse(config.ORDERS, m, orders)
 
         # Deliveries to re-derive: new versions, pending ones, and those of orders that entered or left dim_orders.
         if not first:
@@ -450,6 +481,8 @@ class Warehouse:
             change = change.unionByName(self._changed("dim_couriers", "courier_id"), allowMissingColumns=True)
         self._append(LEDGER_CHANGES, change)
 
+        self._refuse(config.DELIVERIES, md, deliveries)
+
         # Pending candidates of this run replace those of the touched keys.
         new_pending = m.pending.where(F.col("entity") != "delivery").unionByName(md.pending.where(F.col("entity") == "delivery"))
         keys = order_keys.select(F.lit("order").alias("entity"), F.col("order_key").alias("entity_key")).unionByName(
@@ -473,7 +506,7 @@ class Warehouse:
     def _marts(self) -> dict[str, dict]:
         """Add what changed since the last mart run to the stored sums and restate their periods; returns the new cursors."""
         after = self._loaded_to(MART_TABLES)
-        if self._meta(SALES_CHANGES) is None or after and not self._runs(SALES_CHANGES, after):
+        if self._meta(SALES_CHANGES) is None or after and not any(self._runs(name, after) for name in (SALES_CHANGES, LEDGER_CHANGES)):
             return {}
         change = self._received(SALES_CHANGES, after)
         groups = self._add_sums("settlement_sums", change, "closed")
@@ -487,7 +520,47 @@ class Warehouse:
         groups = self._fixed(groups)
         ledger = marts.ledger_from_sums(self._groups("courier_sums", groups), self.table("dim_couriers"), self.as_written)
         self._merge("courier_ledger", ledger, groups)
-        return self._reached(MART_TABLES)
+        day = self.table("settlement_report").select(F.max("settlement_date").cast("string").alias("value"))
+        month = F.max(F.make_date(F.col("settlement_year").cast("int"), F.col("settlement_month").cast("int"), F.lit(1)))
+        month = self.table("courier_ledger").select(month.cast("string").alias("value"))
+        return self._reached(MART_TABLES) | self._latest("last_ts", {("dm_settlement_report",): day, ("dm_courier_ledger",): month})
+
+    # ------------------------------------------------------------ cursors
+    def _latest(self, field: str, values: dict[tuple[str, ...], DataFrame]) -> dict[str, dict]:
+        """Cursors of workflows, from a table of one value each; workflows without one get none."""
+        rows = [v.select(F.lit(i).alias("i"), F.col("value").cast("string")) for i, v in enumerate(values.values())]
+        found = dict(tuple(r) for r in reduce(DataFrame.union, rows).collect()) if rows else {}  # one row per workflow
+        return {name: {field: found[i]} for i, names in enumerate(values) for name in names if found[i] is not None}
+
+    def _document_cursors(self, staged: dict[str, DataFrame]) -> dict[str, dict]:
+        """The latest document time that each detail workflow has worked on.
+
+        These tell people how far a table has come. Loads start from run numbers,
+        so a late document below its cursor is loaded all the same.
+        """
+        start = F.lit(self.since).cast("timestamp_ntz")
+        values = {}
+        for table, rows in staged.items():
+            rows, latest = rows.where(F.col("update_ts") >= start), F.date_format(F.max("update_ts"), "yyyy-MM-dd HH:mm:ss").alias("value")
+            values[WORKFLOWS[table]] = rows.select(latest)
+            if table == config.ORDERS:
+                values[("fct_product_sales",)] = rows.where(F.get_json_object("object_value", "$.final_status") == "CLOSED").select(latest)
+        found = self._latest("last_update_ts", values)
+        return {name: max(cursor, self.store.cursors.get(name, cursor), key=lambda c: c["last_update_ts"]) for name, cursor in found.items()}
+
+    def _id_cursors(self) -> dict[str, dict]:
+        """The largest id staged of each bonus table that this run added to."""
+        names = {(t,): f"stage_{t.replace('system', '')}" for t in (config.BONUS_USERS, config.BONUS_RANKS, config.BONUS_EVENTS)}
+        came = {t: self.changes[name].where(F.col(CHANGE) > 0).select(F.max("id").alias("value")) for t, name in names.items() if name in self.changes}
+        old = lambda name: int(self.store.cursors.get(name, {}).get("last_id", -1))
+        return {name: {"last_id": str(max(int(c["last_id"]), old(name)))} for name, c in self._latest("last_id", came).items()}
+
+    def layer_cursors(self) -> DataFrame:
+        """``workflow_key, field, value`` of the cursor that each bonus, detail and mart workflow has stored."""
+        names = [config.BONUS_USERS, config.BONUS_RANKS, config.BONUS_EVENTS, "fct_product_sales", "dm_settlement_report", "dm_courier_ledger"]
+        names += [name for workflows in WORKFLOWS.values() for name in workflows]
+        rows = [(name, field, value) for name in names for field, value in self.store.cursors.get(name, {}).items()]
+        return self.spark.createDataFrame(rows, "workflow_key STRING, field STRING, value STRING")
 
     def _add_sums(self, name: str, change: DataFrame, count: str) -> DataFrame:
         """Add changes to the stored sums of their groups; a group whose ``count`` falls to 0 goes. Returns the groups."""
@@ -505,16 +578,16 @@ class Warehouse:
     # ---------------------------------------------------------------- run
     def load(self, batch: Landing, arrival_to: dt.datetime | None = None, layers=("stage", "detail", "marts")) -> None:
         """One run over a batch of landed rows: staging, then (by default) detail and marts."""
-        self._new, self.changes = {}, {}
+        self._new, self.changes, self._refused = {}, {}, []
         self.store.begin()
         self._stage(batch)
         reached = self._later_layers(layers)
-        self.store.commit(self._new, self._cursors(batch, arrival_to) | reached)
+        self.store.commit(self._new, self._cursors(batch, arrival_to) | self._id_cursors() | reached)
         self._new = {}
 
     def run(self, *layers: str) -> bool:
         """Bring "detail", "marts" or both up to date from stored tables; False if nothing was new."""
-        self._new, self.changes = {}, {}
+        self._new, self.changes, self._refused = {}, {}, []
         self.store.begin()
         reached = self._later_layers(layers)
         if reached:
@@ -524,6 +597,7 @@ class Warehouse:
 
     def _later_layers(self, layers: tuple[str, ...]) -> dict[str, dict]:
         reached = self._detail() if "detail" in layers else {}
+        self._keep_rejects()
         return reached | (self._marts() if "marts" in layers else {})
 
     def _cursors(self, batch: Landing, arrival_to) -> dict[str, dict]:

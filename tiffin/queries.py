@@ -382,6 +382,16 @@ def warehouse_increment(
     return wh.changed_keys()
 
 
+def detail_rejects(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
+    """Every row that the stored detail layer and the rank staging refuse, with its reasons."""
+    return _first_load(spark, landing_dir, since, root).table("detail_rejects").select("table_name", "source_key", "reason").distinct()
+
+
+def layer_cursors(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
+    """The cursor that each bonus, detail and mart workflow has stored after a first load."""
+    return _first_load(spark, landing_dir, since, root).layer_cursors()
+
+
 def write_layer(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE, root: str | None = None) -> DataFrame:
     """Load every layer into partitioned tables; the refreshed row counts per table and partition."""
     return _first_load(spark, landing_dir, since, root).statistics()
