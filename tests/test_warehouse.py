@@ -144,7 +144,7 @@ def test_a_small_batch_reads_and_writes_its_own_partitions(spark, scratch, monke
     for name in ("stage_orders", "dim_orders", "fact_product_sales", "settlement_sums", "settlement_report"):
         now = wh.store.tables[name]["parts"]
         assert len({p for p in {*now, *parts[name]} if now.get(p) != parts[name].get(p)}) == 1, name
-    assert max(reads["fact_product_sales"]) == 1 and max(reads["settlement_sums"]) == 1 and len(parts["fact_product_sales"]) > 5
+    assert max(reads["fact_product_sales"]) == 1 and max(reads["settlement_sums"]) == 1 and len(parts["fact_product_sales"]) == 4
     unchanged = ("dim_users", "dim_products", "dim_restaurants", "dim_couriers", "fact_order_deliveries", "courier_sums", "courier_ledger")
     assert all(wh.store.tables[name]["parts"] == parts[name] for name in unchanged)
     day = when[3][:10]

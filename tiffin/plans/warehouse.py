@@ -21,8 +21,8 @@ Each layer can also run on its own. Staging and the detail layer keep what they
 pass on by run; a layer starts after the run that its tables' cursors name, and
 does nothing when nothing came since.
 
-A table's partition follows from its key: a hash bucket, or the month of a date
-in the key. A merge reads the partitions that may hold a touched key and writes
+A table's partition is a hash bucket of its key or the month of a date; the old
+months of changed orders and deliveries are found in their dimensions. A merge reads the partitions that may hold a touched key and writes
 those where a row really differs; what a batch costs depends on the batch. All
 cursors are committed after the data (see ``TableStore``). The driver only sees
 partition numbers and one-row cursor values.
@@ -122,8 +122,8 @@ TABLES = {
     "dim_products": _Table(("product_id", "active_from"), by=("product_id",)),
     "dim_orders": _Table(("order_key",)),
     "dim_deliveries": _Table(("delivery_id",)),
-    "fact_order_deliveries": _Table(("delivery_id", "order_key"), by=("delivery_id",)),
-    "fact_product_sales": _Table(("order_key", "product_id"), by=("order_key",)),
+    "fact_order_deliveries": _Table(("delivery_id", "order_key"), month="delivery_date"),
+    "fact_product_sales": _Table(("order_key", "product_id"), month="order_date"),
     "pending": _Table(("entity", "entity_key", "missing"), by=("entity_key",)),
     "settlement_sums": _Table(tuple(marts.SETTLEMENT_KEYS), month="settlement_date"),
     "settlement_report": _Table(tuple(marts.SETTLEMENT_KEYS), month="settlement_date"),
@@ -194,13 +194,14 @@ class Warehouse:
         """The partitions that rows belong to: a list no longer than the table has partitions."""
         return sorted(r[0] for r in rows.select(part.cast("string")).distinct().collect() if r[0] is not None)
 
-    def _merge(self, name: str, new_rows: DataFrame, touched: DataFrame, on: list[str] | None = None) -> None:
+    def _merge(self, name: str, new_rows: DataFrame, touched: DataFrame, on: list[str] | None = None, near: list[str] | None = None) -> None:
         """Replace the rows of the touched keys with ``new_rows``.
 
         ``touched`` holds the key columns ``on`` (default: the table key) of
-        every key whose rows are replaced; keys without new rows disappear. The
-        partition follows from these columns, so only partitions that may hold a
-        touched key are read, and only those where a row differs are written.
+        every key whose rows are replaced; keys without new rows disappear. Only
+        partitions that may hold a touched key are read, and only those where a
+        row differs are written. Which may hold one follows from ``on``, or is
+        said by ``near`` for tables whose months are not part of the key.
         """
         part, meta = self._part(name), self._meta(name)
         if meta is None:
@@ -209,9 +210,10 @@ class Warehouse:
             return
         on = on or list(TABLES[name].key)
         touched = self._fixed(touched.select(*on).distinct())
-        near = self._parts_of(touched, part)
-        if not near:
-            return
+        if near is None:
+            near = self._parts_of(touched, part)
+            if not near:
+                return
         old = self.store.read(name, meta, near)
         new_rows = self._fixed(new_rows.select(*old.columns))
         gone = old.join(touched, on, "left_semi").withColumn(CHANGE, F.lit(-1))
@@ -364,6 +366,15 @@ class Warehouse:
         near = self._parts_of(keys, bucket(*keys.columns, buckets=self.buckets))
         return self.store.read(name, self._meta(name), near).join(keys, keys.columns, "left_semi")
 
+    def _months(self, name: str, keys: DataFrame | None, date: str) -> list[str] | None:
+        """The months that a table gives some keys; None for all."""
+        return None if keys is None else self._parts_of(self._rows(name, keys), month_of(F.col(date)))
+
+    def _dated(self, name: str, keys: DataFrame | None, months: list[str] | None) -> DataFrame:
+        """A fact table's rows of some keys, read from the months that these are in."""
+        rows = self.store.read(name, self._meta(name), months)
+        return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
     def _changed(self, name: str, *columns: str) -> DataFrame:
         """Different values in the rows of a table that this run changed."""
         change = self.changes.get(name)
@@ -447,15 +458,17 @@ class Warehouse:
             since=self.since, as_written=self.as_written, dims=dims,
         )
         some = None if first else order_keys
-        sums = lambda: marts.settlement_sums(self._rows("dim_orders", some), self._rows("fact_product_sales", some))
-        before = None if first else sums()
+        months = lambda: self._months("dim_orders", some, "order_ts")
+        sums = lambda near: marts.settlement_sums(self._rows("dim_orders", some), self._dated("fact_product_sales", some, near))
+        near = months() if not first else None
+        before = None if first else sums(near)
         self._merge("dim_orders", m.dim_orders, order_keys)
         sales = m.sales.where(F.col("lines") > 0).select(
             "order_key", "product_id", "product_count", "product_price", "total_sum", "bonus_payment", "bonus_grant",
             F.col("settlement_date").alias("order_date"),
         )
-        self._merge("fact_product_sales", sales, order_keys, on=["order_key"])
-        self._append(SALES_CHANGES, _difference(sums(), before, marts.SETTLEMENT_KEYS))
+        self._merge("fact_product_sales", sales, order_keys, on=["order_key"], near=near)
+        self._append(SALES_CHANGES, _difference(sums(months()), before, marts.SETTLEMENT_KEYS))
         self._add_new("dim_timestamps", m.dim_timestamps)
         self._refuse(config.ORDERS, m, orders)
 
@@ -470,13 +483,15 @@ class Warehouse:
             Landing({config.DELIVERIES: self._history(config.DELIVERIES, None if first else deliveries)}),
             since=self.since, dims={"dim_couriers": self.table("dim_couriers"), "dim_orders": self.table("dim_orders")},
         )
-        some = None if first else delivery_keys
-        rows = lambda: marts.ledger_groups(self._rows("fact_order_deliveries", some), self._rows("dim_deliveries", some))
-        before = None if first else marts.ledger_sums(rows())
+        to_derive = None if first else delivery_keys
+        delivered = lambda: self._months("dim_deliveries", to_derive, "delivery_date")
+        rows = lambda near: marts.ledger_groups(self._dated("fact_order_deliveries", to_derive, near), self._rows("dim_deliveries", to_derive))
+        near = delivered() if not first else None
+        before = None if first else marts.ledger_sums(rows(near))
         self._add_new("dim_addresses", md.dim_addresses)
         self._merge("dim_deliveries", md.dim_deliveries, delivery_keys)
-        self._merge("fact_order_deliveries", md.fact_order_deliveries, delivery_keys, on=["delivery_id"])
-        change = _difference(marts.ledger_sums(rows()), before, marts.LEDGER_KEYS)
+        self._merge("fact_order_deliveries", md.fact_order_deliveries, delivery_keys, on=["delivery_id"], near=near)
+        change = _difference(marts.ledger_sums(rows(delivered())), before, marts.LEDGER_KEYS)
         if not first:  # a renamed courier changes the name in every month
             change = change.unionByName(self._changed("dim_couriers", "courier_id"), allowMissingColumns=True)
         self._append(LEDGER_CHANGES, change)
