@@ -308,3 +308,19 @@ def test_secret_scan_finds_every_run_of_a_word(spark):
     ]
     assert [r.assigned for r in found] == [0, 1, 1, 1, 0, 0] and [r.quoted for r in found] == [0, 1, 1, 1, 0, 0]
     assert [r.credential_beside for r in found] == [0, 1, 1, 1, 0, 0]
+
+
+def test_first_labels_go_by_form_and_context(spark):
+    # Made-up values in the forms of real credentials, and harmless ones.
+    digits, mixed = "0123456789abcdef" * 4, "aB3dE5gH7jK9mN1pQ2rS4tU6vW8xY0zAbC1d+E5/G7hJ"
+    expected = {
+        f'token = "{digits[:40]}" set': 1, f"see token={digits}": 1, f"API_KEY: {digits[:32].upper()}": 1, f"secret={mixed[:43]}= end": 1,
+        f"the auth key {mixed[:22]}== works": 1, f"uses AKIA{'0A1B2C3D4E5F6G7H'} here": 1, f"found ghp_{mixed[:36]} there": 1,
+        "xoxb-123456789012-abcdef": 1, f"sk_live_{mixed[:24]}": 1,
+        f"fixed in commit {digits[:40]} today": 0, f"sha256: {digits} file.tar": 0, f"at {digits[:40]} of main": 0, f"token checksum {digits}": 0,
+        f'example token "{digits[:40]}"': 0, "order-000047110815": 0, "paid with 4111111111111111 then": 0, "see 2023-01-01/report-final": 0,
+        "password=q7w8e9r0t1y2u3i4": None,
+    }
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(expected)], "doc_id long, text string, source string")
+    found = secret_scan.find_candidates(docs).select("doc_id", secret_scan.label_by_form().alias("label")).collect()
+    assert {list(expected)[r.doc_id]: r.label for r in found} == expected
