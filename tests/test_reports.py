@@ -73,3 +73,16 @@ def test_payouts_change_with_late_rows(spark):
         ("courier", "c1", dt.date(2022, 3, 1), Decimal("200.00"), Decimal("500.00"), Decimal("300.00")),
     }
     assert reports.payout_adjustments(payouts(late), payouts(late), "2090-01-01 00:00:00").count() == 0
+
+
+def test_waits_leave_out_deliveries_before_their_order(spark):
+    noon = "2022-03-31 12:00:00"
+    waits = [("d1", "o1", "2022-03-31 12:10:00"), ("d2", "o1", "2022-03-31 12:30:00"), ("d3", "o1", "2022-03-31 11:00:00"), ("d4", "o1", "2022-04-01 12:00:00"), ("d5", "o2", "2022-02-28 12:00:00")]
+    rows = landing(spark, **{
+        config.ORDER_USERS: doc_rows(user("u1")), config.RESTAURANTS: doc_rows(MENU), config.COURIERS: doc_rows(courier("c1", "Ann Lee")),
+        config.ORDERS: doc_rows(*[order(o, "u1", "r1", noon, "CLOSED", [("p1", 100, 1)]) for o in ("o1", "o2")]),
+        config.DELIVERIES: doc_rows(*[delivery(d, o, "c1", when, 5, 100) for d, o, when in waits]),
+    })
+    assert {tuple(r) for r in reports.delivery_times(DetailModel(rows)).collect()} == {
+        ("r1", dt.date(2022, 2, 1), 1, 1, None, None, None), ("r1", dt.date(2022, 3, 1), 3, 1, 600, 1800, 1800), ("r1", dt.date(2022, 4, 1), 1, 0, 86400, 86400, 86400),
+    }

@@ -1,4 +1,4 @@
-"""Reports for finance and marketing: payouts still owed, loyalty statements and customer cohorts."""
+"""Reports for finance, marketing and operations: payouts still owed, loyalty statements, customer cohorts, sales subtotals and delivery times."""
 
 from __future__ import annotations
 
@@ -63,6 +63,49 @@ def customer_retention(model: DetailModel) -> DataFrame:
     )
 
 
+def sales_cube(model: DetailModel) -> DataFrame:
+    """Sales of every combination of month, restaurant and hour of day that occurs; null in one of the three stands for all.
+
+    Each subset of the three is summed per customer first. A second sum then
+    counts customers as rows, so no subset, the grand total included, has to
+    keep its customers together in one task.
+    """
+    by, sums = ["month_start", "restaurant_id", "order_hour"], ["total_sum", "bonus_payment", "bonus_grant"]
+    per_order = model.fact_product_sales.groupBy(F.col("order_key").alias("_ok")).agg(F.sum("product_count").alias("items"), *[F.sum(c).alias(c) for c in sums])
+    placed = model.dim_orders.select(
+        "order_key", "user_id", "restaurant_id", F.trunc(F.to_date("order_ts"), "month").alias("month_start"), F.hour("order_ts").alias("order_hour")
+    )
+    sold = placed.join(per_order, placed.order_key == per_order._ok)
+    subsets = [[c for i, c in enumerate(by) if n >> i & 1] + ["user_id"] for n in range(8)]
+    per_customer = sold.groupingSets([[F.col(c) for c in s] for s in subsets], *by, "user_id").agg(
+        F.grouping_id(*by, "user_id").alias("subset"), F.count(F.lit(1)).alias("orders"), *[F.sum(c).alias(c) for c in ("items", *sums)]
+    )
+    total = lambda c, kind, name: F.sum(c).cast(kind).alias(name)
+    return per_customer.groupBy("subset", *by).agg(
+        total("orders", "bigint", "orders"), F.count(F.lit(1)).alias("customers"), total("items", "bigint", "items"),
+        total("total_sum", "decimal(19,2)", "sales_total"), *[total(c, "decimal(19,2)", c) for c in sums[1:]],
+    ).drop("subset")
+
+
+def delivery_times(model: DetailModel) -> DataFrame:
+    """Seconds from order to delivery per restaurant and month of delivery: median, 90th percentile and longest.
+
+    Deliveries dated before their order are only counted, as ``impossible``.
+    """
+    orders = model.dim_orders.select(F.col("order_key").alias("_ok"), "restaurant_id", F.date_trunc("second", "order_ts").cast("timestamp_ntz").alias("ordered"))
+    facts = model.fact_order_deliveries.where(F.col("delivery_date").isNotNull())
+    waits = facts.join(orders, facts.order_key == orders._ok).select(
+        "restaurant_id", F.trunc(F.to_date("delivery_date"), "month").alias("month_start"),
+        (F.col("delivery_date") - F.col("ordered")).cast("interval second").cast("bigint").alias("wait"),
+    )
+    real = waits.withColumn("real", F.when(F.col("wait") >= 0, F.col("wait")))
+    share = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY real)").cast("bigint")
+    return real.groupBy("restaurant_id", "month_start").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("wait") < 0).alias("impossible"),
+        share(0.5).alias("median_seconds"), share(0.9).alias("p90_seconds"), F.max("real").alias("max_seconds"),
+    )
+
+
 def _total(payments: str, field: str) -> Column:
     """The sum of a field over an event's payments; missing amounts are 0."""
     zero = F.lit(0).cast(EXACT)

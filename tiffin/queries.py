@@ -339,6 +339,16 @@ def customer_retention(spark: SparkSession, landing_dir: str, since=config.DEFAU
     return reports.customer_retention(_model(spark, landing_dir, since))
 
 
+def sales_cube(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """Sales subtotals for dashboards over month, restaurant and hour of day, up to the grand total."""
+    return reports.sales_cube(_model(spark, landing_dir, since))
+
+
+def delivery_times(spark: SparkSession, landing_dir: str, since=config.DEFAULT_SINCE) -> DataFrame:
+    """How long customers wait for their orders, per restaurant and month."""
+    return reports.delivery_times(_model(spark, landing_dir, since))
+
+
 def bonus_account_statement(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly loyalty statement per bonus account, with its running net and rank."""
     return reports.bonus_account_statement(_landing(spark, landing_dir))
