@@ -36,6 +36,14 @@ def test_no_cartesian_or_python(spark, small, name):
         assert not spec.strip().startswith(("specifiedwindowframe", "ASC", "DESC")), spec
 
 
+@pytest.mark.parametrize("name, key", [
+    ("delivery_pay", "order_id"),
+])
+def test_growing_tables_are_not_broadcast(spark, small, name, key):
+    joins = re.findall(r"(\w+Join)(?:\(\w+=\w+\))? \[(\w+)#", plan(getattr(Q, name)(spark, small)))
+    assert {kind for kind, column in joins if column == key} == {"SortMergeJoin"}
+
+
 def test_cursor_filter_reaches_the_scan(spark, small):
     text = plan(Q.extract_events_after(spark, small, cursor=100))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(id,100\)", text)
