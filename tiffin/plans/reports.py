@@ -48,7 +48,7 @@ def customer_retention(model: DetailModel) -> DataFrame:
     closed = model.dim_orders.where(F.col("order_status") == "CLOSED")
     month = F.trunc(F.to_date("order_ts"), "month").alias("month")
     # One row per customer and month before anything is compared, so a busy customer stays small.
-    active = closed.join(sales, closed.order_key == sales._ok, "left").groupBy("user_id", month).agg(
+    active = closed.join(D.growing(sales), closed.order_key == sales._ok, "left").groupBy("user_id", month).agg(
         F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("total"), money.dec(0)).alias("total")
     )
     active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
@@ -75,7 +75,7 @@ def sales_cube(model: DetailModel) -> DataFrame:
     placed = model.dim_orders.select(
         "order_key", "user_id", "restaurant_id", F.trunc(F.to_date("order_ts"), "month").alias("month_start"), F.hour("order_ts").alias("order_hour")
     )
-    sold = placed.join(per_order, placed.order_key == per_order._ok)
+    sold = placed.join(D.growing(per_order), placed.order_key == per_order._ok)
     subsets = [[c for i, c in enumerate(by) if n >> i & 1] + ["user_id"] for n in range(8)]
     per_customer = sold.groupingSets([[F.col(c) for c in s] for s in subsets], *by, "user_id").agg(
         F.grouping_id(*by, "user_id").alias("subset"), F.count(F.lit(1)).alias("orders"), *[F.sum(c).alias(c) for c in ("items", *sums)]
@@ -94,7 +94,7 @@ def delivery_times(model: DetailModel) -> DataFrame:
     """
     orders = model.dim_orders.select(F.col("order_key").alias("_ok"), "restaurant_id", F.date_trunc("second", "order_ts").cast("timestamp_ntz").alias("ordered"))
     facts = model.fact_order_deliveries.where(F.col("delivery_date").isNotNull())
-    waits = facts.join(orders, facts.order_key == orders._ok).select(
+    waits = facts.join(D.growing(orders), facts.order_key == orders._ok).select(
         "restaurant_id", F.trunc(F.to_date("delivery_date"), "month").alias("month_start"),
         (F.col("delivery_date") - F.col("ordered")).cast("interval second").cast("bigint").alias("wait"),
     )
