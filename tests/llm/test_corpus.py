@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from tiffin.llm import decontamination, encoding, exact_dedup, features, packing, quality, repeats, secret_scan, simhash, token_counts, token_files, toxicity
 from tiffin.llm.encoding import TokenizerFile
+from tiffin.session import checkpoint_dir
 
 BYTE_BPE, WORD_BPE = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree near the quiet river bank tonight"
@@ -192,6 +193,15 @@ def test_repeated_passages(docs, empty, odd):
     assert sorted(r.n_removed for r in repeats.remove_repeats(odd).collect()) == [0, 0, len(PASSAGE), len(PASSAGE)]
 
 
+def test_repeated_passages_leave_only_what_the_result_reads(docs):
+    folder = checkpoint_dir(docs.sparkSession).removeprefix("file:")
+    before = set(os.listdir(folder))
+    left = repeats.remove_repeats(docs)
+    tables = {name for name in os.listdir(folder) if name not in before}
+    assert len(tables) == 2  # the numbered texts and the spans to remove
+    assert left.count() == docs.count()
+
+
 @pytest.mark.parametrize("operator", ["exact", "near", "benchmark", "repeats"])
 def test_rows_stay_the_same_when_files_are_split_anew(spark, docs, operator):
     benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
