@@ -46,6 +46,7 @@ def test_no_cartesian_or_python(spark, small, name):
     ("row_accounting", "object_id"),
     ("courier_ledger", "order_id"),
     ("courier_ledger_as_written", "order_id"),
+    ("fact_order_deliveries", "order_id"),
     ("order_total_reconciliation", "order_id"),
 ])
 def test_growing_tables_are_not_broadcast(spark, small, name, key):
