@@ -48,6 +48,8 @@ def test_no_cartesian_or_python(spark, small, name):
     ("courier_ledger_as_written", "order_id"),
     ("fact_order_deliveries", "order_id"),
     ("order_total_reconciliation", "order_id"),
+    ("settlement_report", "user_id"),
+    ("settlement_report", "product_id"),
 ])
 def test_growing_tables_are_not_broadcast(spark, small, name, key):
     joins = re.findall(r"(\w+Join)(?:\(\w+=\w+\))? \[(\w+)#", plan(getattr(Q, name)(spark, small)))
