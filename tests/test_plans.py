@@ -54,6 +54,7 @@ def test_no_cartesian_or_python(spark, small, name):
     ("settlement_report_as_written", "product_id"),
     ("payout_adjustments", "user_id"),
     ("payout_adjustments", "product_id"),
+    ("courier_ledger", "user_id"),
 ])
 def test_growing_tables_are_not_broadcast(spark, small, name, key):
     joins = re.findall(r"(\w+Join)(?:\(\w+=\w+\))? \[(\w+)#", plan(getattr(Q, name)(spark, small)))
