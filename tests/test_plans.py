@@ -56,6 +56,7 @@ def test_no_cartesian_or_python(spark, small, name):
     ("payout_adjustments", "product_id"),
     ("courier_ledger", "user_id"),
     ("courier_ledger_as_written", "user_id"),
+    ("fact_order_deliveries", "user_id"),
 ])
 def test_growing_tables_are_not_broadcast(spark, small, name, key):
     joins = re.findall(r"(\w+Join)(?:\(\w+=\w+\))? \[(\w+)#", plan(getattr(Q, name)(spark, small)))
