@@ -7,7 +7,11 @@ import re
 
 import pytest
 
+from tiffin import config
 from tiffin import queries as Q
+from tiffin.plans import staging
+from tiffin.plans.model import DetailModel
+from tiffin.sources.landing import Landing
 
 JOBS = [
     "dim_orders",
@@ -63,6 +67,17 @@ def test_growing_tables_are_not_broadcast(spark, small, name, key):
     assert {kind for kind, column in joins if column == key} == {"SortMergeJoin"}
 
 
+def test_staging_a_history_shuffles_its_texts_once(spark, small):
+    history = Landing.from_dir(spark, small)[config.ORDERS]
+    text = plan(staging.stage_with_content(history, dedupe=False))
+    assert len(re.findall(r"\bExchange ", text)) == 1
+
+
+def test_latest_documents_are_stored_without_their_text(spark, small):
+    model = DetailModel(Landing.from_dir(spark, small))
+    assert "object_value" not in model.latest_orders.columns + model.latest_deliveries.columns
+
+
 def test_cursor_filter_reaches_the_scan(spark, small):
     text = plan(Q.extract_events_after(spark, small, cursor=100))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(id,100\)", text)
