@@ -8,12 +8,13 @@ from decimal import Decimal
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from builders import courier, delivery, doc_rows, landing, order, restaurant, user
 from tiffin import config
 from tiffin import queries as Q
-from tiffin.operators.tables import TableStore
+from tiffin.operators.tables import PART, TableStore
 from tiffin.plans import marts
 from tiffin.plans.warehouse import DETAIL_TABLES, REJECTS, Warehouse
 from tiffin.sources.landing import ARRIVAL, Landing
@@ -193,3 +194,11 @@ def test_rejects_and_cursors_follow_each_load(spark, scratch):
     left = {tuple(r) for r in wh.table("detail_rejects").select("table_name", "source_key", "reason").collect()}
     assert left == {r for r in rejects if r[1] != "d2"}
     assert wh.table("courier_ledger").count() == 2
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "wh"))
+    meta = store.write("numbers", spark.range(10).withColumn(PART, F.lit(0)), None)
+    files = [file.removeprefix("file://") for file in store.read("numbers", meta).inputFiles()]
+    assert files
+    assert {pq.ParquetFile(file).metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
