@@ -73,6 +73,13 @@ def test_staging_a_history_shuffles_its_texts_once(spark, small):
     assert len(re.findall(r"\bExchange ", text)) == 1
 
 
+def test_staging_a_history_parses_its_texts_after_the_shuffle(spark, small):
+    history = Landing.from_dir(spark, small)[config.ORDERS]
+    above, shuffled = plan(staging.stage_with_content(history, dedupe=False)).split("Exchange ")
+    assert "doc#" in above
+    assert "doc#" not in shuffled
+
+
 def test_latest_documents_are_stored_without_their_text(spark, small):
     model = DetailModel(Landing.from_dir(spark, small))
     assert "object_value" not in model.latest_orders.columns + model.latest_deliveries.columns
