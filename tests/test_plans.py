@@ -9,6 +9,7 @@ import pytest
 
 from tiffin import config
 from tiffin import queries as Q
+from tiffin.functions import documents as J
 from tiffin.plans import staging
 from tiffin.plans.model import DetailModel
 from tiffin.sources.landing import Landing
@@ -80,6 +81,11 @@ def test_staging_a_history_parses_its_texts_after_the_shuffle(spark, small):
     assert "doc#" not in shuffled
 
 
+def test_a_fingerprint_writes_its_document_once(spark, small):
+    rows = J.with_parsed(Landing.from_dir(spark, small)[config.ORDERS], "object_value")
+    assert rows.select(J.fingerprint("doc"))._jdf.queryExecution().optimizedPlan().toString().count("StructsToJsonEvaluator") == 1
+
+
 def test_latest_documents_are_stored_without_their_text(spark, small):
     model = DetailModel(Landing.from_dir(spark, small))
     assert "object_value" not in model.latest_orders.columns + model.latest_deliveries.columns
