@@ -8,6 +8,7 @@ from decimal import Decimal
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import oracle
@@ -202,3 +203,15 @@ def test_stored_tables_are_compressed_with_zstd(spark, scratch):
     files = [file.removeprefix("file://") for file in store.read("numbers", meta).inputFiles()]
     assert files
     assert {pq.ParquetFile(file).metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_first_load_shuffles_texts_once_per_stored_table(spark, small, scratch, monkeypatch):
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        plans[path.split("/")[-2]] = self._df._jdf.queryExecution().executedPlan().toString()
+        return parquet(self, path, *args, **options)
+
+    monkeypatch.setattr(type(spark.range(1).write), "parquet", noted)
+    Warehouse(spark, os.path.join(scratch, "wh")).load(Landing.from_dir(spark, small, [config.ORDERS]), layers=("stage",))
+    assert {name: plans[name].count("Exchange ") for name in (f"history_{config.ORDERS}", "stage_orders")} == {f"history_{config.ORDERS}": 1, "stage_orders": 1}
